@@ -59,7 +59,7 @@ def title_parts(title: ColumnOrName) -> dict[str, Column]:
     ok = F.size(pieces) >= 3
 
     def piece(index: int) -> Column:
-        return F.when(ok, F.trim(F.element_at(pieces, index)))
+        return F.when(ok, F.trim(F.try_element_at(pieces, F.lit(index))))
 
     return {"data_type": piece(1), "industry": piece(-2), "seasonal_label": piece(-1)}
 
