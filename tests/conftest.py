@@ -45,13 +45,10 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    candidate = f"{data_root()}/odd"
-    if os.path.isdir(candidate):
-        return candidate
-    if os.path.isdir(odd):
-        return odd
-    pytest.skip("no folder of odd tables next to the scale folders")
+    folder = f"{data_root()}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no folder of odd tables")
+    return folder
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
