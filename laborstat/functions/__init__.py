@@ -7,6 +7,7 @@ from laborstat.functions.dates import (
     is_not_annual,
     month_end,
     month_number,
+    months_present,
     period_month_end,
     year_month,
 )
@@ -32,7 +33,7 @@ from laborstat.functions.text import (
 )
 
 __all__ = [
-    "ANNUAL_PERIOD", "is_annual", "is_month", "is_not_annual", "month_end", "month_number",
+    "ANNUAL_PERIOD", "is_annual", "is_month", "is_not_annual", "month_end", "month_number", "months_present",
     "period_month_end", "year_month", "decimal_ratio", "double_mean", "double_ratio",
     "exact_mean", "round_double", "round_to", "rounded_mean", "sample_stddev",
     "sample_variance", "address_parts", "series_id_parts", "title_parts", "blank_to_null",

@@ -12,8 +12,8 @@ from laborstat.functions.text import ColumnOrName, _col, norm_key
 
 # Period code of the annual-average row.
 ANNUAL_PERIOD = "M13"
-# A monthly period code: M01 to M12.
-MONTH_PERIOD_PATTERN = r"^M(0[1-9]|1[0-2])$"
+# The monthly period codes, M01 to M12.
+MONTH_PERIODS = tuple(f"M{m:02d}" for m in range(1, 13))
 
 
 def is_annual(period: ColumnOrName) -> Column:
@@ -23,7 +23,7 @@ def is_annual(period: ColumnOrName) -> Column:
 
 def is_month(period: ColumnOrName) -> Column:
     """True for the monthly periods M01..M12, in any case and spacing."""
-    return norm_key(period).rlike(MONTH_PERIOD_PATTERN)
+    return norm_key(period).isin(*MONTH_PERIODS)
 
 
 def is_not_annual(period: ColumnOrName) -> Column:
@@ -51,6 +51,17 @@ def period_month_end(year: ColumnOrName, period: ColumnOrName) -> Column:
     return month_end(year, month_number(period))
 
 
+def months_present(period: ColumnOrName) -> Column:
+    """Aggregate: number of distinct months M01..M12 among a group's periods.
+
+    Each month sets one bit of a 12-bit mask, so the count is a plain
+    aggregate combined on the map side, not a distinct count with its own
+    shuffle.  0 when the group has no monthly period.
+    """
+    mask = F.bit_or(F.pow(F.lit(2), month_number(period)).cast("int"))
+    return F.coalesce(F.bit_count(mask), F.lit(0)).cast("bigint")
+
+
 def year_month(year: ColumnOrName, period: ColumnOrName) -> Column:
     """``year * 100 + month`` for a monthly period, NULL otherwise."""
     return _col(year) * 100 + month_number(period)

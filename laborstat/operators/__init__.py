@@ -1,6 +1,6 @@
 """Reusable DataFrame steps shared by the plans."""
 
-from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast
+from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast, forget_size_checks
 from laborstat.operators.labels import (
     LABEL_COLUMNS,
     distinct_series,
@@ -21,7 +21,7 @@ from laborstat.operators.tables import (
 from laborstat.operators.vintages import latest_by_key, merge_latest
 
 __all__ = [
-    "broadcast_if_small", "fits_broadcast", "LABEL_COLUMNS", "distinct_series",
+    "broadcast_if_small", "fits_broadcast", "forget_size_checks", "LABEL_COLUMNS", "distinct_series",
     "label_observations", "labeled_series", "normalized_observations", "observations_of",
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
     "create_table", "insert_rows", "read_stored", "store_table", "latest_by_key",

@@ -22,6 +22,11 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 _checked: dict[tuple[int, int, int], bool] = {}
 
 
+def forget_size_checks() -> None:
+    """Drop remembered outcomes, for example after the tables have changed."""
+    _checked.clear()
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counted, with early stop)."""
     key = (id(df.sparkSession), df.semanticHash(), max_rows)
@@ -30,6 +35,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return _checked[key]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    ``bound`` is a DataFrame with at least as many rows as ``df`` (``df`` is a
+    filter, projection or distinct of it).  It is counted instead, so one
+    check of a whole catalogue serves every dimension cut from it.
+    """
+    checked = df if bound is None else bound
+    return F.broadcast(df) if fits_broadcast(checked, max_rows) else df

@@ -78,14 +78,18 @@ def normalized_observations(observations: DataFrame, first_year: int | None = No
             .withColumn("period", norm_key("period")))
 
 
-def observations_of(observations: DataFrame, dimension: DataFrame) -> DataFrame:
+def observations_of(observations: DataFrame, dimension: DataFrame,
+                    bound: DataFrame | None = None) -> DataFrame:
     """Observation rows whose (normalised) id is in ``dimension``.
 
     A semi join against the dimension's distinct ids, broadcast when their
     count is proven small, so the fact is filtered where it is read.
+    ``bound`` is a DataFrame the dimension was cut from (see
+    ``broadcast_if_small``).
     """
     ids = dimension.select("series_id").distinct()
-    return observations.join(broadcast_if_small(ids), "series_id", "left_semi")
+    return observations.join(broadcast_if_small(ids, bound=bound if bound is not None else dimension),
+                             "series_id", "left_semi")
 
 
 def label_observations(observations: DataFrame, labels: DataFrame) -> DataFrame:

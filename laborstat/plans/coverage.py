@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laborstat.functions import double_mean, double_ratio, is_annual, is_month, norm_key
+from laborstat.functions import (
+    double_mean,
+    double_ratio,
+    is_annual,
+    is_month,
+    months_present,
+    norm_key,
+)
 from laborstat.operators import (
     broadcast_if_small,
     distinct_series,
@@ -120,7 +127,7 @@ def yearly_series_means(observations: DataFrame) -> DataFrame:
     """Per series and year: distinct months, rows, mean, min and max of monthly values."""
     monthly = normalized_observations(observations).where(is_month("period"))
     return (monthly.groupBy("series_id", "year").agg(
-        F.count_distinct("period").alias("months"),
+        months_present("period").alias("months"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("value").alias("total"),
         F.count("value").alias("n"),
@@ -188,7 +195,7 @@ def annual_average_check(observations: DataFrame) -> DataFrame:
         F.count_if(annual).alias("annual_rows"),
         F.sum(F.when(annual, F.col("value"))).alias("a_total"),
         F.count(F.when(annual, F.col("value"))).alias("a_n"),
-        F.count_distinct(F.when(month, F.col("period"))).alias("months"),
+        months_present("period").alias("months"),
         F.sum(F.when(month, F.col("value"))).alias("m_total"),
         F.count(F.when(month, F.col("value"))).alias("m_n"))
     return (grouped.where(F.col("annual_rows") > 0)

@@ -52,10 +52,10 @@ from laborstat.plans.common import (
 from laborstat.sources import read_tables
 
 
-def _series_year_moments(observations: DataFrame, dim: DataFrame, first_year: int,
-                         last_year: int, periods: str = "all") -> DataFrame:
+def _series_year_moments(observations: DataFrame, dim: DataFrame, labels: DataFrame,
+                         first_year: int, last_year: int, periods: str = "all") -> DataFrame:
     obs = normalized_observations(observations, first_year, last_year, periods)
-    return value_moments(observations_of(obs, dim), ["series_id", "year"])
+    return value_moments(observations_of(obs, dim, bound=labels), ["series_id", "year"])
 
 
 def _industry_measures(observations: DataFrame, labels: DataFrame, industry_name: str,
@@ -67,8 +67,8 @@ def _industry_measures(observations: DataFrame, labels: DataFrame, industry_name
                         & label_is("industry_name", industry_name))
            .select("series_id", "industry_name", measure.alias("measure"))
            .where(F.col("measure").isNotNull()))
-    moments = _series_year_moments(observations, dim, first_year, last_year)
-    return merge_moments(moments.join(broadcast_if_small(dim), "series_id"),
+    moments = _series_year_moments(observations, dim, labels, first_year, last_year)
+    return merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"),
                          ["industry_name", "measure"])
 
 
@@ -155,14 +155,15 @@ def sector_ratio_to_base(observations: DataFrame, series: DataFrame, supersector
     obs = normalized_observations(observations, first_year, last_year)
     base = (value_moments(obs.where(F.col("series_id") == base_series), ["year"])
             .select("year", double_mean("total", "n").alias("base_mean")))
-    dim = (distinct_series(series)
+    catalogue = distinct_series(series)
+    dim = (catalogue
            .where((F.col("data_type_code") == ALL_EMPLOYEES_TYPE)
                   & (norm_key("seasonal") == "S")
                   & F.lpad(F.col("industry_code").cast("string"), 8, "0").contains("000000"))
            .join(supersectors.select("supersector_code", "supersector_name"), "supersector_code")
            .select("series_id", "supersector_code", "supersector_name"))
-    moments = value_moments(observations_of(obs, dim), ["series_id", "year"])
-    sectors = merge_moments(moments.join(broadcast_if_small(dim), "series_id"),
+    moments = value_moments(observations_of(obs, dim, bound=catalogue), ["series_id", "year"])
+    sectors = merge_moments(moments.join(broadcast_if_small(dim, bound=catalogue), "series_id"),
                             ["year", "supersector_code", "supersector_name"])
     return (sectors.join(F.broadcast(base), "year")
             .select("year", "supersector_name",
@@ -205,12 +206,12 @@ def _gender_sides(observations: DataFrame, labels: DataFrame, first_year: int, l
     women_dim = (adjusted.where(label_is("data_type_text", WOMEN_EMPLOYEES))
                  .select("series_id", "industry_code", "industry_name"))
     both = totals_dim.select("series_id").unionByName(women_dim.select("series_id"))
-    moments = _series_year_moments(observations, both, first_year, last_year)
-    totals = (merge_moments(moments.join(broadcast_if_small(totals_dim), "series_id"),
+    moments = _series_year_moments(observations, both, labels, first_year, last_year)
+    totals = (merge_moments(moments.join(broadcast_if_small(totals_dim, bound=labels), "series_id"),
                             ["year", "series_title", "industry_code"])
               .select("year", "series_title", "industry_code",
                       rounded_mean("total", "n").alias("t")))
-    women = (merge_moments(moments.join(broadcast_if_small(women_dim), "series_id"),
+    women = (merge_moments(moments.join(broadcast_if_small(women_dim, bound=labels), "series_id"),
                            ["industry_code", "industry_name", "year"])
              .select("industry_code", "industry_name", F.col("year").alias("women_year"),
                      rounded_mean("total", "n").alias("w")))
@@ -301,7 +302,8 @@ def wage_change(observations: DataFrame, labels: DataFrame, from_year: int = 201
            .select("series_id"))
     first, last = min(from_year, to_year), max(from_year, to_year)
     obs = normalized_observations(observations, first, last, periods="months")
-    moments = value_moments(observations_of(obs.where(F.col("year").isin(from_year, to_year)), dim),
+    moments = value_moments(observations_of(obs.where(F.col("year").isin(from_year, to_year)), dim,
+                                            bound=labels),
                             ["series_id", "year"])
     before = moments.where(F.col("year") == from_year).select(
         "series_id", double_mean("total", "n").alias("m_from"))

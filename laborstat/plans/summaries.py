@@ -74,7 +74,7 @@ def industry_observations(observations: DataFrame, labels: DataFrame,
     """
     dim = _adjusted_business(labels).select("series_id", "seasonal_text", "industry_name")
     obs = normalized_observations(observations, first_year, last_year)
-    return (obs.join(broadcast_if_small(dim), "series_id")
+    return (obs.join(broadcast_if_small(dim, bound=labels), "series_id")
             .select("series_id", "seasonal_text", "year", "industry_name"))
 
 
@@ -98,7 +98,7 @@ def industry_supersectors(observations: DataFrame, labels: DataFrame,
     """
     dim = _adjusted_business(labels)
     obs = normalized_observations(observations, first_year, last_year)
-    seen = observations_of(obs, dim).select("series_id").distinct()
+    seen = observations_of(obs, dim, bound=labels).select("series_id").distinct()
     return (dim.join(seen, "series_id", "left_semi")
             .select("supersector_name").distinct()
             .orderBy(F.col("supersector_name").asc_nulls_first()))
@@ -121,8 +121,8 @@ def employment_title_years(observations: DataFrame, labels: DataFrame,
     """Distinct (title, year) of adjusted all-employee business series, sorted."""
     dim = _adjusted_business_employment(labels).select("series_id", "series_title")
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = observations_of(obs, dim).select("series_id", "year").distinct()
-    return (pairs.join(broadcast_if_small(dim), "series_id")
+    pairs = observations_of(obs, dim, bound=labels).select("series_id", "year").distinct()
+    return (pairs.join(broadcast_if_small(dim, bound=labels), "series_id")
             .select("series_title", "year").distinct()
             .orderBy("series_title", "year"))
 
@@ -145,7 +145,7 @@ def first_series_years(observations: DataFrame, labels: DataFrame, first_year: i
     """The first ``limit`` distinct (series_id, year) pairs of adjusted business series."""
     dim = _adjusted_business(labels)
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = observations_of(obs, dim).select("series_id", "year").distinct()
+    pairs = observations_of(obs, dim, bound=labels).select("series_id", "year").distinct()
     return pairs.orderBy("series_id", "year").limit(limit)
 
 
@@ -163,11 +163,11 @@ ORDER BY series_id, year LIMIT 10"""
 
 # --------------------------------------------------------------------------- summaries
 
-def _series_moments(observations: DataFrame, dim: DataFrame, first_year: int, last_year: int,
-                    periods: str = "all") -> DataFrame:
+def _series_moments(observations: DataFrame, dim: DataFrame, labels: DataFrame, first_year: int,
+                    last_year: int, periods: str = "all") -> DataFrame:
     """Moments per series of the observations of ``dim``'s series in a year range."""
     obs = normalized_observations(observations, first_year, last_year, periods)
-    return value_moments(observations_of(obs, dim), ["series_id"])
+    return value_moments(observations_of(obs, dim, bound=labels), ["series_id"])
 
 
 def employment_totals(observations: DataFrame, labels: DataFrame,
@@ -179,8 +179,8 @@ def employment_totals(observations: DataFrame, labels: DataFrame,
     """
     keys = ["series_title", "industry_name", "data_type_text"]
     dim = _adjusted_business_employment(labels).select("series_id", *keys)
-    moments = _series_moments(observations, dim, first_year, last_year)
-    return (merge_moments(moments.join(broadcast_if_small(dim), "series_id"), keys)
+    moments = _series_moments(observations, dim, labels, first_year, last_year)
+    return (merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"), keys)
             .select(*keys, F.col("total").cast("int").alias("sum_value"))
             .orderBy(F.col("series_title").desc()))
 
@@ -209,8 +209,8 @@ def average_weekly_hours(observations: DataFrame, labels: DataFrame,
     keys = ["series_id", "industry_name"]
     dim = (labels.where((F.col("data_type_code") == HOURS_TYPE) & mentions("industry_name", BUSINESS))
            .select(*keys))
-    moments = _series_moments(observations, dim, first_year, last_year, periods="months")
-    return (merge_moments(moments.join(broadcast_if_small(dim), "series_id"), keys)
+    moments = _series_moments(observations, dim, labels, first_year, last_year, periods="months")
+    return (merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"), keys)
             .select("series_id", rounded_mean("total", "n").alias("avg_value"), "industry_name")
             .orderBy("series_id"))
 
@@ -242,8 +242,8 @@ def employment_stats(observations: DataFrame, labels: DataFrame, data_type_text:
                         & label_is("seasonal_text", SEASONALLY_ADJUSTED)
                         & label_is("industry_name", industry_name))
            .select("series_id", *keys))
-    moments = _series_moments(observations, dim, first_year, last_year)
-    merged = merge_moments(moments.join(broadcast_if_small(dim), "series_id"), keys)
+    moments = _series_moments(observations, dim, labels, first_year, last_year)
+    merged = merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"), keys)
     return (merged.select(
         *keys,
         rounded_mean("total", "n").alias("avg_employment"),
