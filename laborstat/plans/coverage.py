@@ -16,6 +16,7 @@ from laborstat.functions import (
     double_ratio,
     is_annual,
     is_month,
+    month_number,
     months_present,
     norm_key,
 )
@@ -235,3 +236,48 @@ def approx_series_per_year(observations: DataFrame, rsd: float = 0.02) -> DataFr
 
 def run_approx_series_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_series_per_year(load_observations(spark, source_dir))
+
+
+def series_gaps(observations: DataFrame) -> DataFrame:
+    """Months missing inside each series' observed monthly span.
+
+    One row per series with a monthly row: first and last observed month as
+    ``year * 100 + month``, the number of distinct months present, and the
+    months of the span that have no row.  Months are folded into a 12-bit
+    mask per series-year, so the audit is two plain aggregates.
+    """
+    monthly = (normalized_observations(observations)
+               .where(is_month("period") & F.col("year").isNotNull())
+               .withColumn("idx", F.col("year") * 12 + month_number("period") - 1))
+    per_year = monthly.groupBy("series_id", "year").agg(
+        months_present("period").alias("present"),
+        F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
+    per_series = per_year.groupBy("series_id").agg(
+        F.sum("present").alias("months_present"),
+        F.min("first_idx").alias("first_idx"), F.max("last_idx").alias("last_idx"))
+
+    def as_year_month(idx: str):
+        return (F.floor(F.col(idx) / 12) * 100 + F.pmod(F.col(idx), F.lit(12)) + 1).cast("int")
+
+    return per_series.select(
+        "series_id", as_year_month("first_idx").alias("first_month"),
+        as_year_month("last_idx").alias("last_month"),
+        F.col("months_present").cast("bigint").alias("months_present"),
+        (F.col("last_idx") - F.col("first_idx") + 1 - F.col("months_present")).cast("bigint")
+        .alias("months_missing"))
+
+
+def run_series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series_gaps(load_observations(spark, source_dir))
+
+
+SERIES_GAPS_SQL = f"""WITH {OBS_CTE},
+m AS (
+    SELECT DISTINCT series_id, year, CAST(substr(period, 2, 2) AS INTEGER) AS month
+    FROM obs WHERE regexp_matches(period, {_MONTHLY_RE}) AND year IS NOT NULL
+)
+SELECT series_id, min(year * 100 + month) AS first_month, max(year * 100 + month) AS last_month,
+       count(*) AS months_present,
+       CAST(max(year * 12 + month - 1) - min(year * 12 + month - 1) + 1 - count(*) AS BIGINT)
+         AS months_missing
+FROM m GROUP BY series_id"""

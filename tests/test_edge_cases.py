@@ -231,3 +231,26 @@ def test_latest_vintage_tie_breaks(spark):
     got = {r["series_id"]: (r["value"], r["loaded_at"])
            for r in latest_vintage_observations(obs).collect()}
     assert got == {"A": (Decimal(2), later), "B": (Decimal(7), T0), "C": (Decimal(3), T0)}
+
+
+def test_series_gaps_across_a_year_end(spark):
+    obs = observations(spark, [("A", 2019, "M11", 1), ("A", 2019, "M11", 2), ("A", 2020, "m02", 1),
+                               ("A", 2020, "M13", 1), ("A", 2020, None, 1),
+                               ("B", 2021, "M05", 1)])
+    got = {r["series_id"]: (r["first_month"], r["last_month"], r["months_present"], r["months_missing"])
+           for r in coverage.series_gaps(obs).collect()}
+    # Nov 2019 to Feb 2020 spans four months, of which December and January are missing
+    assert got == {"A": (201911, 202002, 2, 2), "B": (202105, 202105, 1, 0)}
+
+
+def test_revision_summary(spark):
+    from laborstat.plans.quality import revision_summary
+    later = T0 + dt.timedelta(days=40)
+    obs = observations(spark, [
+        ("A", 2020, "M01", 100, None, T0), ("A", 2020, "M01", 103.5, None, later),
+        ("A", 2020, "M02", 50, None, T0), ("A", 2020, "M02", 50, None, later),
+        ("A", 2020, "M03", None, None, T0), ("A", 2020, "M03", 7, None, later),
+        ("B", 2020, "M01", 1, None, T0)])
+    got = {r["series_id"]: (r["keys"], r["revised_keys"], r["mean_abs_revision"], r["max_abs_revision"])
+           for r in revision_summary(obs).collect()}
+    assert got == {"A": (3, 2, 3.5, Decimal("3.500")), "B": (1, 0, None, Decimal("0.000"))}
