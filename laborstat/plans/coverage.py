@@ -40,8 +40,12 @@ def _series_year_counts(observations: DataFrame) -> DataFrame:
 
 
 def observation_counts(observations: DataFrame) -> DataFrame:
-    """Rows per (year, series_id), every row counted; sorted by year."""
-    return _series_year_counts(observations).orderBy("year")
+    """Rows per (year, series_id), every row counted; sorted by year.
+
+    The id is a second sort key so that range partitioning of the sort
+    spreads each year over many partitions.
+    """
+    return _series_year_counts(observations).orderBy("year", "series_id")
 
 
 def run_observation_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: running counts, monthly routing, delivered-file loading."""
 
 from laborstat.streaming.jobs import (
-    latest_snapshot,
+    current_counts,
     load_flat_files_stream,
     observation_counts_stream,
     read_parquet_stream,
@@ -10,6 +10,6 @@ from laborstat.streaming.jobs import (
 )
 
 __all__ = [
-    "latest_snapshot", "load_flat_files_stream", "observation_counts_stream",
+    "current_counts", "load_flat_files_stream", "observation_counts_stream",
     "read_parquet_stream", "split_monthly_stream", "stream_source_path",
 ]

@@ -5,9 +5,9 @@ keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off: rows are neither lost nor counted twice.
 
 * ``observation_counts_stream`` keeps running counts per (year, series) in
-  the state store and writes the whole count table each micro-batch into an
-  ``epoch=<batch>`` folder; rewriting a batch gives the same folder, and the
-  newest folder is the current table.
+  the state store and writes only the groups a micro-batch changed, into an
+  ``epoch=<batch>`` folder; rewriting a batch gives the same folder.  Counts
+  only grow, so the current table is each group's largest count.
 * ``split_monthly_stream`` and ``load_flat_files_stream`` append through the
   file sink, whose commit log makes every row land once across restarts.
 
@@ -71,11 +71,10 @@ def _finish(queries: list[StreamingQuery], processing_time: str | None) -> None:
             q.awaitTermination()
 
 
-def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The newest ``epoch=<batch>`` table below ``output``, without the epoch column."""
-    snapshots = spark.read.parquet(output)
-    newest = snapshots.agg(F.max("epoch").alias("epoch"))
-    return snapshots.join(F.broadcast(newest), "epoch").drop("epoch")
+def current_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current count table from the ``epoch=<batch>`` change sets below ``output``."""
+    return (spark.read.parquet(output).groupBy("year", "series_id")
+            .agg(F.max("observations").alias("observations")))
 
 
 def observation_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -84,7 +83,8 @@ def observation_counts_stream(spark: SparkSession, source: str, output: str, che
     """Running row counts per (year, series_id) of observations arriving at ``source``.
 
     Returns the current count table.  The state holds one row per
-    series-year, so it is bounded by the catalogue, not by the rows read.
+    series-year, so it is bounded by the catalogue, not by the rows read, and
+    each micro-batch writes only the groups it changed.
     """
     stream = read_parquet_stream(spark, source, max_files_per_trigger)
     counts = (stream.groupBy("year", norm_key("series_id").alias("series_id"))
@@ -93,10 +93,10 @@ def observation_counts_stream(spark: SparkSession, source: str, output: str, che
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
 
-    query = _start(counts.writeStream.outputMode("complete").foreachBatch(write_epoch)
+    query = _start(counts.writeStream.outputMode("update").foreachBatch(write_epoch)
                    .option("checkpointLocation", checkpoint), processing_time)
     _finish([query], processing_time)
-    return latest_snapshot(spark, output)
+    return current_counts(spark, output)
 
 
 def split_monthly_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
