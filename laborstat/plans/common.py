@@ -1,4 +1,4 @@
-"""Inputs shared by the plans, and SQL building blocks of their reference queries.
+"""Inputs shared by the plans, and SQL building blocks of their restated results.
 
 The ``*_SQL`` constants in the plan modules restate, in plain SQL over the
 delivered tables (one view per table), what each analysis returns.  The
@@ -37,7 +37,7 @@ def load_observations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# SQL fragments for the reference queries.
+# SQL fragments for the restated results.
 
 # Common table expressions: normalised observations and the labelled catalogue.
 OBS_CTE = """obs AS (
