@@ -254,3 +254,26 @@ def test_revision_summary(spark):
     got = {r["series_id"]: (r["keys"], r["revised_keys"], r["mean_abs_revision"], r["max_abs_revision"])
            for r in revision_summary(obs).collect()}
     assert got == {"A": (3, 2, 3.5, Decimal("3.500")), "B": (1, 0, None, Decimal("0.000"))}
+
+
+def test_late_deliveries_in_whole_days(spark):
+    from laborstat.plans.quality import late_deliveries
+    rows = [("A", 2020, "M01", 1, None, dt.datetime(2020, 2, 5, 13, 30)),   # 4 days after January
+            ("A", 2020, "M02", 1, None, dt.datetime(2020, 5, 1, 0, 0)),     # 61 days after February
+            ("A", 2020, "M13", 1, None, dt.datetime(2025, 1, 1)),
+            ("B", 2020, "M03", 1, None, dt.datetime(2020, 4, 2))]
+    got = {(r["series_id"], r["year"]): (r["rows"], r["late_rows"], r["max_delay_days"])
+           for r in late_deliveries(observations(spark, rows)).collect()}
+    assert got == {("A", 2020): (2, 1, 61)}
+
+
+def test_revisions_by_release(spark):
+    from laborstat.plans.quality import revisions_by_release
+    rows = [("A", 2020, "M01", 10, None, dt.datetime(2020, 2, 5)),
+            ("A", 2020, "M01", 10, None, dt.datetime(2020, 3, 5)),   # same value: not a revision
+            ("A", 2020, "M01", 12, None, dt.datetime(2020, 4, 5)),
+            ("B", 2020, "M01", 5, None, dt.datetime(2020, 2, 6)),
+            ("B", 2020, "M01", 4, None, dt.datetime(2020, 4, 9))]
+    got = {r["release_month"]: (r["revisions"], r["series"], r["mean_abs_revision"])
+           for r in revisions_by_release(observations(spark, rows)).collect()}
+    assert got == {dt.date(2020, 4, 1): (2, 2, 1.5)}
