@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default bound on broadcast rows.  Dimension rows are a few hundred bytes, so
-# this keeps a broadcast in the tens of megabytes.
+# this keeps a broadcast in the tens of megabytes.  A session can set its own
+# bound with the MAX_ROWS_KEY setting.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_ROWS_KEY = "laborstat.maxBroadcastRows"
 
 # Outcomes of earlier checks, by the plan's semantic hash, so a dimension that
 # several joins use is counted once per session.
@@ -27,15 +29,25 @@ def forget_size_checks() -> None:
     _checked.clear()
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, with early stop)."""
+def max_broadcast_rows(df: DataFrame) -> int:
+    """The session's bound on broadcast rows."""
+    return int(df.sparkSession.conf.get(MAX_ROWS_KEY, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted, with early stop).
+
+    ``max_rows`` defaults to the session's bound.
+    """
+    if max_rows is None:
+        max_rows = max_broadcast_rows(df)
     key = (id(df.sparkSession), df.semanticHash(), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
                        bound: DataFrame | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 

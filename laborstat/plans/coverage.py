@@ -92,7 +92,7 @@ def _period_labels(periods: DataFrame) -> DataFrame:
 def annual_average_series(observations: DataFrame, periods: DataFrame) -> DataFrame:
     """Id and month label of every annual-average row (duplicates kept), sorted by id."""
     annual = normalized_observations(observations, periods="annual")
-    return (annual.join(F.broadcast(_period_labels(periods)), "period")
+    return (annual.join(broadcast_if_small(_period_labels(periods)), "period")
             .select("series_id", "month").orderBy("series_id"))
 
 
@@ -111,7 +111,7 @@ def annual_average_titles(observations: DataFrame, series: DataFrame,
     annual = normalized_observations(observations, periods="annual")
     titles = distinct_series(series).select("series_id", "series_title")
     return (annual.join(broadcast_if_small(titles), "series_id", "left")
-            .join(F.broadcast(_period_labels(periods)), "period", "left")
+            .join(broadcast_if_small(_period_labels(periods)), "period", "left")
             .select("series_id", "series_title", "year", "month"))
 
 

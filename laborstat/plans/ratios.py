@@ -165,6 +165,7 @@ def sector_ratio_to_base(observations: DataFrame, series: DataFrame, supersector
     moments = value_moments(observations_of(obs, dim, bound=catalogue), ["series_id", "year"])
     sectors = merge_moments(moments.join(broadcast_if_small(dim, bound=catalogue), "series_id"),
                             ["year", "supersector_code", "supersector_name"])
+    # ``base`` has one row per year of the range, so its size is bounded.
     return (sectors.join(F.broadcast(base), "year")
             .select("year", "supersector_name",
                     double_mean("total", "n").alias("avg_total_empl"), "base_mean")
