@@ -6,10 +6,13 @@ from laborstat.streaming.jobs import (
     observation_counts_stream,
     read_parquet_stream,
     split_monthly_stream,
+    stream_observations,
+    stream_quarantine,
     stream_source_path,
 )
 
 __all__ = [
     "current_counts", "load_flat_files_stream", "observation_counts_stream",
-    "read_parquet_stream", "split_monthly_stream", "stream_source_path",
+    "read_parquet_stream", "split_monthly_stream", "stream_observations", "stream_quarantine",
+    "stream_source_path",
 ]

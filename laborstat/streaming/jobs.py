@@ -5,11 +5,15 @@ keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off: rows are neither lost nor counted twice.
 
 * ``observation_counts_stream`` keeps running counts per (year, series) in
-  the state store and writes only the groups a micro-batch changed, into an
-  ``epoch=<batch>`` folder; rewriting a batch gives the same folder.  Counts
-  only grow, so the current table is each group's largest count.
-* ``split_monthly_stream`` and ``load_flat_files_stream`` append through the
-  file sink, whose commit log makes every row land once across restarts.
+  the state store and appends only the groups a micro-batch changed, into an
+  ``epoch=<batch>`` folder.  Counts only grow, so the current table is each
+  group's largest count; a replayed batch adds copies that the maximum absorbs.
+* ``split_monthly_stream`` appends through the file sink, whose commit log
+  makes every row land once across restarts.
+* ``load_flat_files_stream`` parses each line once and appends it, with
+  its outcome (observation, quarantine or header), through one file sink
+  partitioned by outcome; the observations and the quarantine are read from
+  their partitions through the sink's commit log, so every line lands once.
 
 By default each call processes what has arrived and stops (``availableNow``);
 pass ``processing_time`` (for example ``"1 minute"``) to keep running.
@@ -20,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from laborstat.functions import norm_key
 from laborstat.operators import conform
@@ -28,10 +33,11 @@ from laborstat.session import work_path
 from laborstat.sources import table_path
 from laborstat.sources.flat_files import (
     LOADED_SCHEMA,
+    OBSERVATION,
+    QUARANTINE,
     REJECT_SCHEMA,
     classify_lines,
-    good_rows,
-    rejected_lines,
+    line_outcomes,
 )
 
 _GLOB_CHARS = "*?[{"
@@ -91,7 +97,7 @@ def observation_counts_stream(spark: SparkSession, source: str, output: str, che
               .agg(F.count(F.lit(1)).alias("observations")))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        batch.write.mode("append").parquet(f"{output}/epoch={epoch_id}")
 
     query = _start(counts.writeStream.outputMode("update").foreachBatch(write_epoch)
                    .option("checkpointLocation", checkpoint), processing_time)
@@ -114,22 +120,31 @@ def split_monthly_stream(spark: SparkSession, source: str, output: str, checkpoi
 def load_flat_files_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                            processing_time: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parse arriving delivered lines into ``output``/observations and ``output``/quarantine.
+    """Parse arriving delivered lines into the line table at ``output``.
 
-    Returns the observations table.
+    Returns the observations; ``stream_quarantine`` gives the rejected lines.
     """
     lines = read_parquet_stream(spark, source, max_files_per_trigger)
-    classified = classify_lines(lines)
-    queries = [
-        _start(conform(good_rows(classified), LOADED_SCHEMA).writeStream.format("parquet")
-               .option("path", f"{output}/observations")
-               .option("checkpointLocation", f"{checkpoint}/observations"), processing_time),
-        _start(conform(rejected_lines(classified), REJECT_SCHEMA).writeStream.format("parquet")
-               .option("path", f"{output}/quarantine")
-               .option("checkpointLocation", f"{checkpoint}/quarantine"), processing_time),
-    ]
-    _finish(queries, processing_time)
-    return spark.read.schema(LOADED_SCHEMA).parquet(f"{output}/observations")
+    query = _start(line_outcomes(classify_lines(lines)).writeStream.format("parquet")
+                   .partitionBy("outcome").option("path", output)
+                   .option("checkpointLocation", checkpoint), processing_time)
+    _finish([query], processing_time)
+    return stream_observations(spark, output)
+
+
+def _outcome(spark: SparkSession, output: str, outcome: str, schema: StructType) -> DataFrame:
+    return (spark.read.parquet(output).where(F.col("outcome") == outcome)
+            .select(*schema.fieldNames()))
+
+
+def stream_observations(spark: SparkSession, output: str) -> DataFrame:
+    """Typed observations written by ``load_flat_files_stream`` at ``output``."""
+    return _outcome(spark, output, OBSERVATION, LOADED_SCHEMA)
+
+
+def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Rejected lines, with reasons, written by ``load_flat_files_stream`` at ``output``."""
+    return _outcome(spark, output, QUARANTINE, REJECT_SCHEMA)
 
 
 def run_observation_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,4 +162,4 @@ def run_split_monthly_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_load_flat_files_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_path(spark, "loaded-stream")
     return load_flat_files_stream(spark, table_path(source_dir, "release_lines"),
-                                  f"{folder}/tables", f"{folder}/checkpoint")
+                                  f"{folder}/lines", f"{folder}/checkpoint")

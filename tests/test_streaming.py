@@ -14,6 +14,7 @@ from laborstat.streaming import (
     load_flat_files_stream,
     observation_counts_stream,
     split_monthly_stream,
+    stream_quarantine,
     stream_source_path,
 )
 
@@ -68,5 +69,8 @@ def test_loading_stream_equals_batch(spark, small_dir):
     again = load_flat_files_stream(spark, f"{small_dir}/release_lines.parquet",
                                    f"{work}/out", f"{work}/ckpt")
     assert again.count() == result.count()
-    quarantine = spark.read.parquet(f"{work}/out/quarantine")
-    assert quarantine.count() + result.count() + lines.where("line_no = 1").count() >= lines.count()
+    quarantine = stream_quarantine(spark, f"{work}/out")
+    bad_headers = quarantine.where("reason = 'bad header'").count()
+    good_headers = lines.where("line_no = 1").count() - bad_headers
+    # every line is an observation, a quarantined line or a good header
+    assert result.count() + quarantine.count() + good_headers == lines.count()
