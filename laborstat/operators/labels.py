@@ -23,14 +23,8 @@ LABEL_COLUMNS = (
 
 
 def distinct_series(series: DataFrame) -> DataFrame:
-    """Catalogue rows with exact duplicates counted once and the id normalised.
-
-    ``series_id`` is trimmed and upper-cased; ``raw_series_id`` keeps the id
-    as delivered.
-    """
-    return (series.distinct()
-            .withColumn("raw_series_id", F.col("series_id"))
-            .withColumn("series_id", norm_key("series_id")))
+    """Catalogue rows with exact duplicates counted once and the id trimmed and upper-cased."""
+    return series.distinct().withColumn("series_id", norm_key("series_id"))
 
 
 def labeled_series(series: DataFrame, industries: DataFrame, supersectors: DataFrame,

@@ -95,3 +95,10 @@ def test_release_lines(spark):
     assert reasons == {("f1", 5): "bad period", ("f1", 6): "empty line", ("f1", 7): "field count",
                        ("f1", 8): "field count", ("f1", 9): "bad value", ("f1", 10): "bad value",
                        ("f2", 1): "bad header"}
+
+
+def test_text_helpers(spark):
+    from laborstat.functions import concat_text, text_length
+    df = spark.createDataFrame([("ab  ", None), (None, "x")], "a string, b string")
+    got = [tuple(r) for r in df.select(concat_text("a", "b", "a"), text_length("a")).collect()]
+    assert got == [("ab  ab  ", 2), ("x", None)]

@@ -16,7 +16,7 @@ from laborstat.operators import (
     insert_rows,
     read_stored,
 )
-from laborstat.plans import coverage, ratios, summaries
+from laborstat.plans import coverage, fields, quality, ratios, reconcile, reshape, summaries
 from laborstat.plans.common import load_labels, load_observations
 from laborstat.plans.reshape import SPLIT_SCHEMA, split_monthly
 
@@ -87,3 +87,18 @@ def test_fact_meets_only_aggregates_in_ratios(spark, small_dir):
     # the observations are aggregated (partial then final) before any join on labels
     assert "Aggregate" in text
     assert "BroadcastHashJoin" in plan_text(df) or "SortMergeJoin" in plan_text(df)
+
+
+ALL_JOBS = sorted(
+    (module.__name__.rsplit(".", 1)[1], name)
+    for module in (coverage, ratios, summaries, reconcile, fields, quality, reshape)
+    for name in dir(module) if name.startswith("run_"))
+
+
+@pytest.mark.parametrize("module,name", ALL_JOBS)
+def test_no_pairwise_joins(spark, small_dir, module, name):
+    mod = {"coverage": coverage, "ratios": ratios, "summaries": summaries, "reconcile": reconcile,
+           "fields": fields, "quality": quality, "reshape": reshape}[module]
+    text = plan_text(getattr(mod, name)(spark, small_dir))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+    assert "PythonUDF" not in text and "EvalPython" not in text
