@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborstat.functions import is_annual, is_not_annual, norm_key
-from laborstat.operators.broadcast import broadcast_if_small
+from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast
 
 # Columns of the labelled dimension, in output order.
 LABEL_COLUMNS = (
@@ -86,6 +86,23 @@ def observations_of(observations: DataFrame, dimension: DataFrame,
                              "series_id", "left_semi")
 
 
+def narrowed_to(observations: DataFrame, dimension: DataFrame,
+                bound: DataFrame | None = None) -> DataFrame:
+    """Observations cut to ``dimension``'s series when that is cheap.
+
+    When the dimension's ids are proven small, a broadcast semi join drops the
+    other series where the rows are read.  Otherwise the rows are returned
+    as they are: shuffling every raw row to filter it would move the hot
+    series through one partition, so the caller aggregates first and its
+    later join with the dimension, on aggregated rows, does the cut.  Use it
+    only where such a join follows.
+    """
+    ids = dimension.select("series_id").distinct()
+    if fits_broadcast(bound if bound is not None else ids):
+        return observations.join(F.broadcast(ids), "series_id", "left_semi")
+    return observations
+
+
 def label_observations(observations: DataFrame, labels: DataFrame) -> DataFrame:
     """Every observation row with its catalogue entry and label texts.
 

@@ -23,6 +23,7 @@ from laborstat.operators import (
     broadcast_if_small,
     label_observations,
     merge_moments,
+    narrowed_to,
     normalized_observations,
     observations_of,
     value_moments,
@@ -98,7 +99,7 @@ def industry_supersectors(observations: DataFrame, labels: DataFrame,
     """
     dim = _adjusted_business(labels)
     obs = normalized_observations(observations, first_year, last_year)
-    seen = observations_of(obs, dim, bound=labels).select("series_id").distinct()
+    seen = narrowed_to(obs, dim, bound=labels).select("series_id").distinct()
     return (dim.join(seen, "series_id", "left_semi")
             .select("supersector_name").distinct()
             .orderBy(F.col("supersector_name").asc_nulls_first()))
@@ -121,7 +122,7 @@ def employment_title_years(observations: DataFrame, labels: DataFrame,
     """Distinct (title, year) of adjusted all-employee business series, sorted."""
     dim = _adjusted_business_employment(labels).select("series_id", "series_title")
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = observations_of(obs, dim, bound=labels).select("series_id", "year").distinct()
+    pairs = narrowed_to(obs, dim, bound=labels).select("series_id", "year").distinct()
     return (pairs.join(broadcast_if_small(dim, bound=labels), "series_id")
             .select("series_title", "year").distinct()
             .orderBy("series_title", "year"))
@@ -167,7 +168,7 @@ def _series_moments(observations: DataFrame, dim: DataFrame, labels: DataFrame,
                     last_year: int, periods: str = "all") -> DataFrame:
     """Moments per series of the observations of ``dim``'s series in a year range."""
     obs = normalized_observations(observations, first_year, last_year, periods)
-    return value_moments(observations_of(obs, dim, bound=labels), ["series_id"])
+    return value_moments(narrowed_to(obs, dim, bound=labels), ["series_id"])
 
 
 def employment_totals(observations: DataFrame, labels: DataFrame,

@@ -24,6 +24,10 @@ JOBS = [
 ]
 
 
+AGGREGATE_FIRST = {"employment_totals", "average_weekly_hours", "gender_by_industry",
+                   "sector_ratio_to_base"}
+
+
 @pytest.fixture()
 def no_broadcast(spark):
     old_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -44,4 +48,7 @@ def test_shuffled_joins_give_the_same_rows(no_broadcast, odd_dir, module, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     if name != "sector_ratio_to_base":  # its per-year base is broadcast by construction
         assert "BroadcastHashJoin" not in plan and "BroadcastExchange" not in plan
+    if name in AGGREGATE_FIRST:
+        # without a broadcast the fact is aggregated first, not shuffled to be filtered
+        assert "LeftSemi" not in plan
     assert_same_rows(df, odd_dir, getattr(module, f"{name.upper()}_SQL"))
