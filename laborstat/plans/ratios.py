@@ -28,7 +28,6 @@ from laborstat.operators import (
     merge_moments,
     narrowed_to,
     normalized_observations,
-    observations_of,
     value_moments,
 )
 from laborstat.plans.common import (
@@ -304,9 +303,9 @@ def wage_change(observations: DataFrame, labels: DataFrame, from_year: int = 201
            .select("series_id"))
     first, last = min(from_year, to_year), max(from_year, to_year)
     obs = normalized_observations(observations, first, last, periods="months")
-    moments = value_moments(observations_of(obs.where(F.col("year").isin(from_year, to_year)), dim,
-                                            bound=labels),
-                            ["series_id", "year"])
+    moments = (value_moments(narrowed_to(obs.where(F.col("year").isin(from_year, to_year)), dim,
+                                         bound=labels), ["series_id", "year"])
+               .join(broadcast_if_small(dim.distinct(), bound=labels), "series_id", "left_semi"))
     before = moments.where(F.col("year") == from_year).select(
         "series_id", double_mean("total", "n").alias("m_from"))
     after = moments.where(F.col("year") == to_year).select(

@@ -25,7 +25,6 @@ from laborstat.operators import (
     merge_moments,
     narrowed_to,
     normalized_observations,
-    observations_of,
     value_moments,
 )
 from laborstat.plans.common import (
@@ -144,10 +143,11 @@ ORDER BY series_title NULLS FIRST, year"""
 def first_series_years(observations: DataFrame, labels: DataFrame, first_year: int = 2010,
                        last_year: int = 2020, limit: int = 10) -> DataFrame:
     """The first ``limit`` distinct (series_id, year) pairs of adjusted business series."""
-    dim = _adjusted_business(labels)
+    dim = _adjusted_business(labels).select("series_id")
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = observations_of(obs, dim, bound=labels).select("series_id", "year").distinct()
-    return pairs.orderBy("series_id", "year").limit(limit)
+    pairs = narrowed_to(obs, dim, bound=labels).select("series_id", "year").distinct()
+    return (pairs.join(broadcast_if_small(dim.distinct(), bound=labels), "series_id", "left_semi")
+            .orderBy("series_id", "year").limit(limit))
 
 
 def run_first_series_years(spark: SparkSession, source_dir: str) -> DataFrame:

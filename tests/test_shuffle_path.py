@@ -18,6 +18,7 @@ from laborstat.plans import coverage, fields, ratios, reconcile, summaries
 JOBS = [
     (summaries, "label_observations"), (summaries, "employment_totals"),
     (summaries, "industry_supersectors"), (summaries, "average_weekly_hours"),
+    (summaries, "first_series_years"), (summaries, "employment_title_years"),
     (ratios, "gender_by_industry"), (ratios, "sector_ratio_to_base"), (ratios, "wage_change"),
     (coverage, "annual_average_titles"), (reconcile, "orphan_observation_series"),
     (reconcile, "shared_series_count"), (fields, "parse_series_id"),
