@@ -40,19 +40,22 @@ DATED_SCHEMA = StructType([*SPLIT_SCHEMA.fields, StructField("series_date", Date
 _SPLIT_COLUMNS = ("series_id", "year", "period", "value", "footnote_codes")
 
 
-def split_monthly(observations: DataFrame) -> DataFrame:
+def split_monthly(observations: DataFrame, scale: int = 0) -> DataFrame:
     """Rows with a non-NULL period other than M13, ids and periods normalised.
 
-    ``value`` becomes ``decimal(18,0)``, rounded half away from zero.
+    ``value`` becomes ``decimal(18,scale)``, rounded half away from zero; the
+    stored tables keep whole numbers (``scale`` 0).
     """
     rows = normalized_observations(observations, periods="months")
-    return rows.select(*_SPLIT_COLUMNS).withColumn("value", F.col("value").cast("decimal(18,0)"))
+    return rows.select(*_SPLIT_COLUMNS).withColumn(
+        "value", F.col("value").cast(f"decimal(18,{scale})"))
 
 
-def split_annual(observations: DataFrame) -> DataFrame:
+def split_annual(observations: DataFrame, scale: int = 0) -> DataFrame:
     """Annual-average (M13, in any case) rows, shaped like ``split_monthly``."""
     rows = normalized_observations(observations, periods="annual")
-    return rows.select(*_SPLIT_COLUMNS).withColumn("value", F.col("value").cast("decimal(18,0)"))
+    return rows.select(*_SPLIT_COLUMNS).withColumn(
+        "value", F.col("value").cast(f"decimal(18,{scale})"))
 
 
 def with_month_end(df: DataFrame) -> DataFrame:

@@ -117,11 +117,23 @@ ORDER BY supersector_name NULLS FIRST"""
 
 
 def employment_title_years(observations: DataFrame, labels: DataFrame,
-                           first_year: int = 2010, last_year: int = 2020) -> DataFrame:
-    """Distinct (title, year) of adjusted all-employee business series, sorted."""
+                           first_year: int = 2010, last_year: int = 2020,
+                           with_total: bool = False) -> DataFrame:
+    """Distinct (title, year) of adjusted all-employee business series, sorted.
+
+    ``with_total`` adds ``total_value``, the sum of the title's values in the
+    year (every period), for a summary of total employment.
+    """
     dim = _adjusted_business_employment(labels).select("series_id", "series_title")
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = narrowed_to(obs, dim, bound=labels).select("series_id", "year").distinct()
+    narrowed = narrowed_to(obs, dim, bound=labels)
+    if with_total:
+        moments = value_moments(narrowed, ["series_id", "year"])
+        return (merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"),
+                              ["series_title", "year"])
+                .select("series_title", "year", F.col("total").alias("total_value"))
+                .orderBy("series_title", "year"))
+    pairs = narrowed.select("series_id", "year").distinct()
     return (pairs.join(broadcast_if_small(dim, bound=labels), "series_id")
             .select("series_title", "year").distinct()
             .orderBy("series_title", "year"))

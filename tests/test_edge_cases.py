@@ -277,3 +277,21 @@ def test_revisions_by_release(spark):
     got = {r["release_month"]: (r["revisions"], r["series"], r["mean_abs_revision"])
            for r in revisions_by_release(observations(spark, rows)).collect()}
     assert got == {dt.date(2020, 4, 1): (2, 2, 1.5)}
+
+
+def test_split_keeps_a_chosen_scale(spark):
+    obs = observations(spark, [("A", 2000, "M01", 34.456), ("A", 2000, "M13", -2.345)])
+    assert reshape.split_monthly(obs, scale=2).collect()[0]["value"] == Decimal("34.46")
+    assert reshape.split_annual(obs, scale=2).collect()[0]["value"] == Decimal("-2.35")
+
+
+def test_title_years_with_totals(spark):
+    sid = "CES6000010001"
+    labels = labels_for(spark, [(sid, "All employees, thousands, business support, seasonally adjusted")])
+    obs = observations(spark, [(sid, 2012, "M01", 10.6), (sid, 2012, "M13", 10.3), (sid, 2013, "M01", 1),
+                               (sid, 2009, "M01", 100)])
+    plain = [tuple(r) for r in summaries.employment_title_years(obs, labels).collect()]
+    title = "All employees, thousands, business support, seasonally adjusted"
+    assert plain == [(title, 2012), (title, 2013)]
+    totals = [tuple(r) for r in summaries.employment_title_years(obs, labels, with_total=True).collect()]
+    assert totals == [(title, 2012, Decimal("20.900")), (title, 2013, Decimal("1.000"))]
