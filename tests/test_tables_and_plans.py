@@ -102,3 +102,13 @@ def test_no_pairwise_joins(spark, small_dir, module, name):
     text = plan_text(getattr(mod, name)(spark, small_dir))
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_store_table_partitioned_by_year(spark):
+    from laborstat.operators import store_table
+    path = f"{tempfile.mkdtemp(prefix='tables-')}/monthly"
+    rows = split_monthly(observations(spark, [("A", 2000, "M01", 1.5), ("B", 2001, "M02", 2.4)]))
+    stored = store_table(rows, path, SPLIT_SCHEMA, partition_by=("year",))
+    assert stored.columns == SPLIT_SCHEMA.fieldNames()
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+    assert "PartitionFilters" in stored.where("year = 2001")._jdf.queryExecution().executedPlan().toString()
