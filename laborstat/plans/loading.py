@@ -1,8 +1,9 @@
 """Loading delivered data files into a typed observations table.
 
-``run_load_flat_files`` parses every delivered line, writes the good rows as
-an observations table and the rejected lines, with their reasons, to a
-quarantine table beside it.  Lines repeated across files are kept: each is
+``run_load_flat_files`` parses every delivered line once and writes it, with
+its outcome, to one line table partitioned by outcome: the good rows form
+the observations partition, the rejected lines, with their reasons, the
+quarantine partition.  Lines repeated across files are kept: each is
 its own delivered row, identified by file name and line number.
 """
 
@@ -10,15 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborstat.operators import store_table
 from laborstat.session import work_path
 from laborstat.sources import read_table
 from laborstat.sources.flat_files import (
-    LOADED_SCHEMA,
-    REJECT_SCHEMA,
+    OBSERVATION,
     classify_lines,
     good_rows,
-    rejected_lines,
+    line_outcomes,
+    read_outcome,
 )
 
 
@@ -28,22 +28,20 @@ def load_flat_files(lines: DataFrame) -> DataFrame:
 
 
 def store_flat_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse lines once, write ``observations`` and ``quarantine`` below ``folder``.
+    """Parse lines once and write them to ``folder``, partitioned by outcome.
 
-    The classified lines are written first as one table, so the raw text is
-    parsed once and both outputs are cut from the stored result.
+    The observations (typed rows) and the quarantine (rejected lines with
+    their reasons) are the ``observation`` and ``quarantine`` partitions of
+    that one table; ``read_outcome`` reads either.  Returns the observations.
     """
-    spark = lines.sparkSession
-    classify_lines(lines).write.parquet(f"{folder}/classified")
-    classified = spark.read.parquet(f"{folder}/classified")
-    store_table(rejected_lines(classified), f"{folder}/quarantine", REJECT_SCHEMA)
-    return store_table(good_rows(classified), f"{folder}/observations", LOADED_SCHEMA)
+    line_outcomes(classify_lines(lines)).write.partitionBy("outcome").parquet(folder)
+    return read_outcome(lines.sparkSession, folder, OBSERVATION)
 
 
 def run_load_flat_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the delivered lines of a folder; return the stored observations."""
     return store_flat_files(read_table(spark, source_dir, "release_lines"),
-                            work_path(spark, "loaded"))
+                            work_path(spark, "loaded-lines"))
 
 
 _T = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"

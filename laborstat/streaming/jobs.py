@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from laborstat.functions import norm_key
 from laborstat.operators import conform
@@ -32,12 +31,11 @@ from laborstat.plans.reshape import SPLIT_SCHEMA, split_monthly
 from laborstat.session import work_path
 from laborstat.sources import table_path
 from laborstat.sources.flat_files import (
-    LOADED_SCHEMA,
     OBSERVATION,
     QUARANTINE,
-    REJECT_SCHEMA,
     classify_lines,
     line_outcomes,
+    read_outcome,
 )
 
 _GLOB_CHARS = "*?[{"
@@ -132,19 +130,14 @@ def load_flat_files_stream(spark: SparkSession, source: str, output: str, checkp
     return stream_observations(spark, output)
 
 
-def _outcome(spark: SparkSession, output: str, outcome: str, schema: StructType) -> DataFrame:
-    return (spark.read.parquet(output).where(F.col("outcome") == outcome)
-            .select(*schema.fieldNames()))
-
-
 def stream_observations(spark: SparkSession, output: str) -> DataFrame:
     """Typed observations written by ``load_flat_files_stream`` at ``output``."""
-    return _outcome(spark, output, OBSERVATION, LOADED_SCHEMA)
+    return read_outcome(spark, output, OBSERVATION)
 
 
 def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """Rejected lines, with reasons, written by ``load_flat_files_stream`` at ``output``."""
-    return _outcome(spark, output, QUARANTINE, REJECT_SCHEMA)
+    return read_outcome(spark, output, QUARANTINE)
 
 
 def run_observation_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:

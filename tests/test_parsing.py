@@ -102,3 +102,24 @@ def test_text_helpers(spark):
     df = spark.createDataFrame([("ab  ", None), (None, "x")], "a string, b string")
     got = [tuple(r) for r in df.select(concat_text("a", "b", "a"), text_length("a")).collect()]
     assert got == [("ab  ab  ", 2), ("x", None)]
+
+
+def test_stored_lines_split_into_observations_and_quarantine(spark):
+    import tempfile
+
+    from laborstat.plans.loading import store_flat_files
+    from laborstat.sources.flat_files import LOADED_SCHEMA, QUARANTINE, REJECT_SCHEMA, read_outcome
+    # made-up delivered lines: a header, a good line, a bad period and a short line
+    lines = spark.createDataFrame([
+        ("f", 1, "series_id\tyear\tperiod\tvalue\tfootnote_codes"),
+        ("f", 2, "CES3000629910\t2026\tM06\t50.2\t"),
+        ("f", 3, "CES3000629910\t2026\tM14\t50.2\t"),
+        ("f", 4, "CES3000629910\t2026\tM06")], "file_name string, line_no bigint, line string")
+    folder = f"{tempfile.mkdtemp(prefix='lines-')}/lines"
+    observations = store_flat_files(lines, folder)
+    assert observations.schema.simpleString() == LOADED_SCHEMA.simpleString()
+    assert [(r["line_no"], r["value"]) for r in observations.collect()] == [(2, Decimal("50.2"))]
+    quarantine = read_outcome(spark, folder, QUARANTINE)
+    assert quarantine.columns == REJECT_SCHEMA.fieldNames()
+    assert sorted((r["line_no"], r["reason"]) for r in quarantine.collect()) == [
+        (3, "bad period"), (4, "field count")]
