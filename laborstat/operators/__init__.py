@@ -22,8 +22,9 @@ from laborstat.operators.tables import (
 from laborstat.operators.vintages import latest_by_key, merge_latest
 
 __all__ = [
-    "broadcast_if_small", "fits_broadcast", "forget_size_checks", "LABEL_COLUMNS", "distinct_series",
-    "label_observations", "labeled_series", "narrowed_to", "normalized_observations", "observations_of",
+    "broadcast_if_small", "fits_broadcast", "forget_size_checks", "LABEL_COLUMNS",
+    "distinct_series", "label_observations", "labeled_series", "narrowed_to",
+    "normalized_observations", "observations_of",
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
     "create_table", "insert_rows", "read_stored", "store_table", "latest_by_key",
     "merge_latest",

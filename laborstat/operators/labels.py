@@ -82,8 +82,8 @@ def observations_of(observations: DataFrame, dimension: DataFrame,
     ``broadcast_if_small``).
     """
     ids = dimension.select("series_id").distinct()
-    return observations.join(broadcast_if_small(ids, bound=bound if bound is not None else dimension),
-                             "series_id", "left_semi")
+    checked = bound if bound is not None else dimension
+    return observations.join(broadcast_if_small(ids, bound=checked), "series_id", "left_semi")
 
 
 def narrowed_to(observations: DataFrame, dimension: DataFrame,
