@@ -8,7 +8,7 @@ from decimal import Decimal
 from builders import T0, lookups, observations, series
 
 from laborstat.operators import labeled_series
-from laborstat.plans import coverage, ratios, reconcile, reshape, summaries
+from laborstat.plans import coverage, quality, ratios, reconcile, reshape, summaries
 
 
 def labels_for(spark, series_rows, industries=None):
@@ -295,3 +295,23 @@ def test_title_years_with_totals(spark):
     assert plain == [(title, 2012), (title, 2013)]
     totals = [tuple(r) for r in summaries.employment_title_years(obs, labels, with_total=True).collect()]
     assert totals == [(title, 2012, Decimal("20.900")), (title, 2013, Decimal("1.000"))]
+
+
+def test_release_calendar_compares_each_month_with_the_one_before(spark):
+    # Made-up deliveries: January carries A and B, February carries A (twice,
+    # one key revised) and new C, March has none, April carries C again.
+    jan, feb, apr = (dt.datetime(2021, m, 10, 8, 0) for m in (1, 2, 4))
+    obs = observations(spark, [
+        ("A", 2020, "M12", 1, None, jan), ("B", 2020, "M12", 1, None, jan),
+        ("b ", 2020, "M13", 1, None, jan),
+        ("A", 2021, "M01", 1, None, feb), ("A", 2020, "M12", 2, None, feb),
+        ("A", 2020, "M12", 2, None, feb), ("C", 2021, None, 1, None, feb),
+        ("C", 2021, "M03", 1, None, apr),
+    ])
+    got = {r["release_month"]: tuple(r)[1:] for r in quality.release_calendar(obs).collect()}
+    # rows, series, keys, latest year-month, new series, dropped series
+    assert got == {
+        dt.date(2021, 1, 1): (3, 2, 3, 202012, 2, 0),
+        dt.date(2021, 2, 1): (4, 2, 2, 202101, 1, 1),
+        dt.date(2021, 4, 1): (1, 1, 1, 202103, 1, 0),
+    }
