@@ -3,7 +3,8 @@
 ``run_load_flat_files`` parses every delivered line once and writes it, with
 its outcome, to one line table partitioned by outcome: the good rows form
 the observations partition, the rejected lines, with their reasons, the
-quarantine partition.  Lines repeated across files are kept: each is
+quarantine partition.  ``load_delivered_files`` does the same starting from
+the raw text files, numbering their lines first.  Lines repeated across files are kept: each is
 its own delivered row, identified by file name and line number.
 """
 
@@ -18,6 +19,7 @@ from laborstat.sources.flat_files import (
     classify_lines,
     good_rows,
     line_outcomes,
+    read_numbered_lines,
     read_outcome,
 )
 
@@ -44,6 +46,16 @@ def run_load_flat_files(spark: SparkSession, source_dir: str) -> DataFrame:
                             work_path(spark, "loaded-lines"))
 
 
+def load_delivered_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Load raw delivered text files at ``path`` into the line table at ``folder``.
+
+    The files' lines are numbered per file (see ``read_numbered_lines``) and
+    then checked and stored like delivered line rows.  Returns the stored
+    observations.
+    """
+    return store_flat_files(read_numbered_lines(spark, path), folder)
+
+
 _T = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
 
 LOAD_FLAT_FILES_SQL = f"""WITH l AS (
