@@ -315,3 +315,14 @@ def test_release_calendar_compares_each_month_with_the_one_before(spark):
         dt.date(2021, 2, 1): (4, 2, 2, 202101, 1, 1),
         dt.date(2021, 4, 1): (1, 1, 1, 202103, 1, 0),
     }
+
+
+def test_revisions_ignore_copies_of_a_delivery(spark):
+    # Made-up deliveries of one key: three copies of January's value, then a
+    # revision in February delivered twice, then the same value again in March.
+    jan, feb, mar = (dt.datetime(2021, m, 10, 8, 0) for m in (1, 2, 3))
+    rows = ([("A", 2020, "M12", 5, None, jan)] * 3 + [("A", 2020, "M12", 7, None, feb)] * 2
+            + [("A", 2020, "M12", 7, None, mar)])
+    got = {r["release_month"]: (r["revisions"], r["series"], r["mean_abs_revision"])
+           for r in quality.revisions_by_release(observations(spark, rows)).collect()}
+    assert got == {dt.date(2021, 2, 1): (1, 1, 2.0)}
