@@ -34,3 +34,26 @@ def test_year_range_prunes_partitions(spark, partitioned_dir):
     df = summaries.run_employment_totals(spark, partitioned_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+@pytest.mark.parametrize("name", ["distinct_observations", "latest_vintage_observations",
+                                  "duplicate_observation_keys", "label_observations"])
+def test_runs_per_year_range_union_to_the_whole(spark, odd_dir, name):
+    # Each output row of these jobs depends only on observations of its own
+    # year, so a large fact can be processed one range of years at a time.
+    from pyspark.sql import functions as F
+
+    from laborstat.plans import common, quality
+
+    obs = read_table(spark, odd_dir, "observations")
+    labels = common.load_labels(spark, odd_dir)
+
+    def job(rows):
+        if name == "label_observations":
+            return summaries.label_observations(rows, labels)
+        return getattr(quality, name)(rows)
+    whole = sorted(map(tuple, job(obs).collect()), key=repr)
+    ranges = [F.col("year") < 2000, F.col("year").between(2000, 2009), F.col("year") >= 2010,
+              F.col("year").isNull()]
+    parts = [tuple(r) for cut in ranges for r in job(obs.where(cut)).collect()]
+    assert sorted(parts, key=repr) == whole
