@@ -15,6 +15,7 @@ from laborstat.operators.tables import (
     add_columns,
     conform,
     create_table,
+    fit_length,
     insert_rows,
     read_stored,
     store_table,
@@ -26,6 +27,6 @@ __all__ = [
     "distinct_series", "label_observations", "labeled_series", "narrowed_to",
     "normalized_observations", "observations_of",
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
-    "create_table", "insert_rows", "read_stored", "store_table", "latest_by_key",
+    "create_table", "fit_length", "insert_rows", "read_stored", "store_table", "latest_by_key",
     "merge_latest",
 ]

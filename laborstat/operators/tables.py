@@ -10,18 +10,44 @@ new DataFrames written to new locations; nothing is changed in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """``df``'s columns, by position, cast to ``schema``'s names and types."""
+def fit_length(column: Column, name: str, length: int) -> Column:
+    """``column`` checked against a declared text length (``VARCHAR(length)``).
+
+    A value that fits, or NULL, is kept.  A longer one loses just enough
+    trailing spaces to fit, and if it still does not fit the query fails,
+    naming the column, as an insert into a declared-length column does.
+    """
+    n = F.length(column)
+    return (F.when(column.isNull() | (n <= length), column)
+            .when(F.length(F.rtrim(column)) <= length, F.substring(column, 1, length))
+            .otherwise(F.raise_error(F.lit(f"{name} is longer than {length} characters"))))
+
+
+def conform(df: DataFrame, schema: StructType,
+            lengths: Mapping[str, int] | None = None) -> DataFrame:
+    """``df``'s columns, by position, cast to ``schema``'s names and types.
+
+    ``lengths`` gives the declared length of text columns, by name; see
+    ``fit_length``.
+    """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"{len(df.columns)} columns do not fit a table of {len(schema.fields)}")
-    return df.select(*[F.col(c).cast(f.dataType).alias(f.name)
-                       for c, f in zip(df.columns, schema.fields)])
+    lengths = lengths or {}
+    columns = []
+    for c, f in zip(df.columns, schema.fields):
+        column = F.col(c).cast(f.dataType)
+        if f.name in lengths:
+            column = fit_length(column, f.name, lengths[f.name])
+        columns.append(column.alias(f.name))
+    return df.select(*columns)
 
 
 def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -29,9 +55,10 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
-def insert_rows(df: DataFrame, path: str, schema: StructType) -> None:
-    """Append ``df`` to the table at ``path``, converting to its types."""
-    conform(df, schema).write.mode("append").parquet(path)
+def insert_rows(df: DataFrame, path: str, schema: StructType,
+                lengths: Mapping[str, int] | None = None) -> None:
+    """Append ``df`` to the table at ``path``, converting to its types and lengths."""
+    conform(df, schema, lengths).write.mode("append").parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,14 +67,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def store_table(df: DataFrame, path: str, schema: StructType,
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
+                partition_by: tuple[str, ...] = (),
+                lengths: Mapping[str, int] | None = None) -> DataFrame:
     """Create the table, insert ``df`` and return the stored rows.
 
     ``partition_by`` names columns to lay the folder out by, so later reads
-    that filter on them skip whole folders.
+    that filter on them skip whole folders.  ``lengths`` gives declared text
+    lengths (see ``fit_length``).
     """
     spark = df.sparkSession
-    rows = conform(df, schema)
+    rows = conform(df, schema, lengths)
     if partition_by:
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return spark.read.parquet(path).select(*schema.fieldNames())

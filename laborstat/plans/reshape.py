@@ -34,6 +34,9 @@ SPLIT_SCHEMA = StructType([
     StructField("footnote_codes", StringType()),
 ])
 
+# Declared text lengths of the monthly and annual tables (VARCHAR sizes).
+SPLIT_LENGTHS = {"series_id": 100, "period": 10, "footnote_codes": 100}
+
 # The monthly table once dated.
 DATED_SCHEMA = StructType([*SPLIT_SCHEMA.fields, StructField("series_date", DateType())])
 
@@ -71,19 +74,20 @@ def preview_monthly(observations: DataFrame, rows: int = 10) -> DataFrame:
 def run_split_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the monthly table, insert the monthly rows and return it."""
     return store_table(split_monthly(load_observations(spark, source_dir)),
-                       work_path(spark, "monthly"), SPLIT_SCHEMA)
+                       work_path(spark, "monthly"), SPLIT_SCHEMA, lengths=SPLIT_LENGTHS)
 
 
 def run_split_annual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the annual table, insert the annual rows and return it."""
     return store_table(split_annual(load_observations(spark, source_dir)),
-                       work_path(spark, "annual"), SPLIT_SCHEMA)
+                       work_path(spark, "annual"), SPLIT_SCHEMA, lengths=SPLIT_LENGTHS)
 
 
 def run_monthly_series_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the monthly table with month-end dates and return it."""
     monthly = split_monthly(load_observations(spark, source_dir))
-    return store_table(with_month_end(monthly), work_path(spark, "monthly-dated"), DATED_SCHEMA)
+    return store_table(with_month_end(monthly), work_path(spark, "monthly-dated"), DATED_SCHEMA,
+                       lengths=SPLIT_LENGTHS)
 
 
 def run_all_series_date(spark: SparkSession, source_dir: str) -> DataFrame:

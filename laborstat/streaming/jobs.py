@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laborstat.functions import norm_key
 from laborstat.operators import conform
-from laborstat.plans.reshape import SPLIT_SCHEMA, split_monthly
+from laborstat.plans.reshape import SPLIT_LENGTHS, SPLIT_SCHEMA, split_monthly
 from laborstat.session import work_path
 from laborstat.sources import table_path
 from laborstat.sources.flat_files import (
@@ -108,7 +108,7 @@ def split_monthly_stream(spark: SparkSession, source: str, output: str, checkpoi
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving monthly rows to the monthly table at ``output``; return the table."""
     rows = conform(split_monthly(read_parquet_stream(spark, source, max_files_per_trigger)),
-                   SPLIT_SCHEMA)
+                   SPLIT_SCHEMA, SPLIT_LENGTHS)
     query = _start(rows.writeStream.format("parquet").option("path", output)
                    .option("checkpointLocation", checkpoint), processing_time)
     _finish([query], processing_time)

@@ -45,6 +45,18 @@ def test_conform_is_positional_and_checks_width(spark):
         conform(df, spark.createDataFrame([], "only string").schema)
 
 
+def test_declared_lengths_trim_trailing_spaces_or_fail(spark):
+    schema = spark.createDataFrame([], "id string, period string").schema
+    df = spark.createDataFrame([("CES0000000001", "M01"), ("CES0000000002", "M02      "),
+                                ("CES0000000003", None)], "id string, period string")
+    out = conform(df, schema, {"id": 13, "period": 4})
+    assert sorted(map(tuple, out.collect())) == [("CES0000000001", "M01"),
+                                                 ("CES0000000002", "M02 "),
+                                                 ("CES0000000003", None)]
+    with pytest.raises(Exception, match="period is longer than 2 characters"):
+        conform(df, schema, {"period": 2}).collect()
+
+
 def test_add_columns_are_typed_nulls(spark):
     df = add_columns(spark.range(2), {"str_no": "int", "street": "string"})
     assert dict(df.dtypes)["str_no"] == "int" and df.where("street IS NULL").count() == 2
