@@ -326,3 +326,24 @@ def test_revisions_ignore_copies_of_a_delivery(spark):
     got = {r["release_month"]: (r["revisions"], r["series"], r["mean_abs_revision"])
            for r in quality.revisions_by_release(observations(spark, rows)).collect()}
     assert got == {dt.date(2021, 2, 1): (1, 1, 2.0)}
+
+
+def test_revision_triangle_takes_each_month_last_delivery(spark):
+    # Made-up deliveries of one key: two in January (the later one counts,
+    # sent twice), one in March, one in May; the May value is a fourth
+    # estimate and is not shown.  A second key has a single release.
+    jan1, jan2, mar, may = (dt.datetime(2021, 1, 5), dt.datetime(2021, 1, 20),
+                            dt.datetime(2021, 3, 9), dt.datetime(2021, 5, 9))
+    apr = dt.datetime(2021, 4, 2)
+    rows = [("A", 2020, "M12", 10, None, jan1), ("A", 2020, "M12", 11, None, jan2),
+            ("A", 2020, "M12", 11, None, jan2), ("A", 2020, "M12", 13, None, mar),
+            ("A", 2020, "M13", 12, None, mar), ("B", 2021, "m03", 7, None, apr),
+            ("A", 2020, "M12", 20, None, dt.datetime(2021, 4, 1)),
+            ("A", 2020, "M12", 30, None, may)]
+    got = {(r["series_id"], r["period"]): tuple(r)[3:]
+           for r in quality.revision_triangle(observations(spark, rows)).collect()}
+    assert got == {
+        ("A", "M12"): (dt.date(2021, 1, 1), Decimal("11.000"), Decimal("13.000"),
+                       Decimal("20.000"), Decimal("9.000")),
+        ("B", "M03"): (dt.date(2021, 4, 1), Decimal("7.000"), None, None, None),
+    }
