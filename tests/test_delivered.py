@@ -101,7 +101,8 @@ def test_raw_files_load_like_their_lines(spark):
         "a.release": [header, "CES3000629910    \t2026\tM06\t        50.2\t",
                       "CES3000629910    \t2026\tM07\t        51.0\tP\r", "",
                       "CES3000629910    \t2026\tM08\t           -\t"]
-                     + [f"CES0000000001    \t2020\tM{m:02d}\t   {100 + m}.5\t" for m in range(1, 13)],
+                     + [f"CES0000000001    \t2020\tM{m:02d}\t   {100 + m}.5\t"
+                        for m in range(1, 13)],
         "b.release": ["series\tyear", "CES0000000001    \t2021\tM01\t       1.0\t"],
     }
     lines = [(name, i + 1, line) for name, rows in files.items() for i, line in enumerate(rows)]
@@ -113,7 +114,8 @@ def test_raw_files_load_like_their_lines(spark):
     finally:
         restore(spark, saved)
     expected_lines = spark.createDataFrame(
-        [(n, no, line.rstrip("\r")) for n, no, line in lines], "file_name string, line_no bigint, line string")
+        [(n, no, line.rstrip("\r")) for n, no, line in lines],
+        "file_name string, line_no bigint, line string")
     expected = sorted(tuple(r) for r in load_flat_files(expected_lines).collect())
     assert rows == expected
     assert len(rows) == 15
