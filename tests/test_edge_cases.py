@@ -347,3 +347,15 @@ def test_revision_triangle_takes_each_month_last_delivery(spark):
                        Decimal("20.000"), Decimal("9.000")),
         ("B", "M03"): (dt.date(2021, 4, 1), Decimal("7.000"), None, None, None),
     }
+
+
+def test_revision_triangle_depth(spark):
+    import pytest
+
+    obs = observations(spark, [("A", 2020, "M12", 1, None, dt.datetime(2021, 1, 5)),
+                               ("A", 2020, "M12", 2, None, dt.datetime(2021, 2, 5))])
+    one = quality.revision_triangle(obs, depth=1)
+    assert one.columns[-2:] == ["estimate_1", "revision"]
+    assert [tuple(r)[4:] for r in one.collect()] == [(Decimal("1.000"), Decimal("0.000"))]
+    with pytest.raises(ValueError):
+        quality.revision_triangle(obs, depth=0)
