@@ -13,21 +13,21 @@ BLOCK_BYTES = 8 << 20
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def keyed(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``row_key`` (unique long), ``doc_id`` and ``text`` of every row.
+def keyed(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``row_key`` (unique long), ``text``, and all other columns of every row as ``row``.
 
     Where the ids are unique numbers they are the keys.  Otherwise (null or
     repeated ids, ids of another type) the rows are numbered in the order of
     id and text, null ids first, and stored once so that every later read
     sees the same keys.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    whole = isinstance(rows.schema["doc_id"].dataType, (T.LongType, T.IntegerType, T.ShortType))
-    if whole and rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return rows.select(F.col("doc_id").cast("long").alias("row_key"), "doc_id", "text")
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    rows = documents.select(F.col(id_column).alias("row_key"), F.struct(*others).alias("row"), "text")
+    whole = isinstance(rows.schema["row_key"].dataType, (T.LongType, T.IntegerType, T.ShortType))
+    if whole and rows.groupBy("row_key").count().where("count > 1 OR row_key IS NULL").isEmpty():
+        return rows.withColumn("row_key", F.col("row_key").cast("long"))
     path = work_path(documents.sparkSession, "keyed")
-    (rows.orderBy("doc_id", "text")
-     .select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text")
+    (rows.orderBy("row_key", "text").withColumn("row_key", F.monotonically_increasing_id())
      .write.parquet(path))
     return documents.sparkSession.read.parquet(path)
 
@@ -41,3 +41,20 @@ def block_count(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
 def hashed_block(blocks: int) -> Column:
     """A row's block when the order of rows does not matter: texts of any source mix evenly."""
     return F.pmod(F.xxhash64("row_key"), F.lit(blocks)).cast("int")
+
+
+def unkeyed(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows as :func:`keyed` returns them, with the columns of ``documents`` again."""
+    return rows.select(*[
+        F.col("text") if name == "text" else F.col("row").getField(name).alias(name)
+        for name in documents.columns])
+
+
+def where_measured(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Spark moves a plain filter below the columns it tests and computes them
+    there once for each mention.  It does not move a filter on the task number.
+    """
+    return (rows.withColumn("task", F.spark_partition_id())
+            .where(condition & (F.col("task") >= 0)).drop("task"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from laborstat.llm import arrays
+from laborstat.llm.corpus import keyed, unkeyed
 from laborstat.session import work_path
 from laborstat.sources import read_table
 
@@ -217,3 +218,11 @@ def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_table(spark, source_dir, "documents"))
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: the first of each group stays."""
+    rows = keyed(documents)
+    groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return unkeyed(rows.join(first, "row_key", "left_semi"), documents)

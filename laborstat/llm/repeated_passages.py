@@ -25,7 +25,7 @@ from laborstat.sources import read_table
 WINDOW_WORDS = 35
 # Base of the rolling hash; it is odd, so it has an inverse modulo 2^64.
 BASE = 0x5851F42D4C957F2D
-RESULT = ("doc_id {id}, text string, n_words long, n_removed long, "
+RESULT = ("row {row}, text string, n_words long, n_removed long, "
           "spans array<struct<first:long,end:long>>")
 
 
@@ -115,7 +115,7 @@ def _result(block: BlockWindows, gone: np.ndarray) -> pa.Table:
         [pa.array(opens - offset, pa.int64()), pa.array(closes + 1 - offset, pa.int64())],
         names=["first", "end"])
     return pa.table({
-        "doc_id": block.table["doc_id"],
+        "row": block.table["row"],
         "text": pa.array(texts, pa.binary()).cast(pa.string()),
         "n_words": pa.array(np.diff(first), pa.int64()),
         "n_removed": pa.array(np.diff(removed), pa.int64()),
@@ -126,12 +126,12 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
                              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every word that lies in a window of words found elsewhere, too.
 
-    One row per input row: ``doc_id``, the kept words as ``text`` joined by
-    single spaces, ``n_words``, ``n_removed``, and the removed ``spans`` as
-    word numbers [first, end).  Windows are judged on the input, so every copy
+    One row per input row: its other columns as ``row``, the kept words as
+    ``text`` joined by single spaces, ``n_words``, ``n_removed``, and the
+    removed ``spans`` as word numbers [first, end).  Windows are judged on the input, so every copy
     of a passage goes, also within one text.  A null or empty text has no
     words and gives an empty text; texts shorter than the window stay whole;
-    null and repeated ids are rows of their own.  Other columns are ignored.
+    null and repeated ids are rows of their own.
     """
     rows = keyed(documents)
     blocks = block_count(rows, block_bytes)
@@ -140,10 +140,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
         _ask(window, blocks), "bucket int, block int, data binary")
     answers = asked.groupBy("bucket").applyInArrow(_count, "block int, bucket int, data binary")
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _cut(window, blocks), RESULT.format(id=rows.schema["doc_id"].dataType.simpleString()))
+        _cut(window, blocks), RESULT.format(row=rows.schema["row"].dataType.simpleString()))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated passages of ``documents``: what goes from each, and a digest of what stays."""
-    cut = remove_repeated_passages(read_table(spark, source_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -32,14 +32,14 @@ def test_equals_brute_force(spark, block_bytes):
              "one two three", prose(4, 40), prose(4, 40), "a b " * 20, prose(5, 6) + " " + shared,
              "w" * 5000 + " " + shared[:40], shared + " " + shared]
     got = remove_repeated_passages(documents(spark, list(enumerate(texts))), 5, block_bytes).collect()
-    rows = {r.doc_id: (r.text, r.n_words, r.n_removed, [tuple(s) for s in r.spans]) for r in got}
+    rows = {r.row.doc_id: (r.text, r.n_words, r.n_removed, [tuple(s) for s in r.spans]) for r in got}
     assert [rows[i] for i in range(len(texts))] == expected(texts, 5)
 
 
 def test_repeated_and_null_ids_are_rows_of_their_own(spark):
     text = prose(6, 8)
     got = remove_repeated_passages(documents(spark, [(1, text), (1, text), (None, "a b")]), 5).collect()
-    assert sorted((str(r.doc_id), r.text, r.n_removed) for r in got) == [
+    assert sorted((str(r.row.doc_id), r.text, r.n_removed) for r in got) == [
         ("1", "", 8), ("1", "", 8), ("None", "a b", 0)]
 
 
