@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +40,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts live below it, so
-    they are visible to every executor.  Raises when the setting is absent:
-    a job must not fall back to a machine-local folder.
+    they are visible to every executor.  Where the setting is absent, a session
+    that runs in one process gets a scratch folder for its lifetime; on a
+    cluster this raises, as executors do not see each other's local folders.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by the cluster")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="laborstat-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 
