@@ -43,6 +43,11 @@ def hashed_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("row_key"), F.lit(blocks)).cast("int")
 
 
+def row_and(rows: DataFrame, columns: str) -> T.StructType:
+    """The schema of ``row`` as it is in ``rows``, followed by the columns declared."""
+    return T.StructType([rows.schema["row"], *T.DataType.fromDDL(columns).fields])
+
+
 def unkeyed(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Rows as :func:`keyed` returns them, with the columns of ``documents`` again."""
     return rows.select(*[

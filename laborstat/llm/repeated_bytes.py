@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm import arrays
-from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed
+from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed, row_and
 from laborstat.sources import read_table
 
 LENGTH = 100
@@ -279,8 +279,7 @@ def remove_repeated_bytes(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
         _suffixes(blocks), "block int, row_key long, at long, lead binary, body binary")
     spans = suffixes.repartitionByRange("lead").mapInArrow(_compare, ANSWER)
     return placed.groupBy("block").cogroup(answers.union(spans).groupBy("block")).applyInArrow(
-        _cut(blocks), f"row {rows.schema['row'].dataType.simpleString()}, kept binary, "
-        "n_bytes long, n_removed long, n_spans long")
+        _cut(blocks), row_and(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
 def run_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm import arrays
-from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed
+from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed, row_and
 from laborstat.sources import read_table
 
 WINDOW_WORDS = 35
 # Base of the rolling hash; it is odd, so it has an inverse modulo 2^64.
 BASE = 0x5851F42D4C957F2D
-RESULT = ("row {row}, text string, n_words long, n_removed long, "
-          "spans array<struct<first:long,end:long>>")
+RESULT = ("text string, n_words long, n_removed long, spans array<struct<first:long,end:long>>")
 
 
 class BlockWindows:
@@ -140,7 +139,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
         _ask(window, blocks), "bucket int, block int, data binary")
     answers = asked.groupBy("bucket").applyInArrow(_count, "block int, bucket int, data binary")
     return placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _cut(window, blocks), RESULT.format(row=rows.schema["row"].dataType.simpleString()))
+        _cut(window, blocks), row_and(rows, RESULT))
 
 
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
