@@ -162,6 +162,7 @@ def _suffixes(buckets: int):
             "block": pa.array([key[0].as_py()] * len(segment), pa.int32()),
             "row_key": block.table["row_key"].take(pa.array(text)),
             "at": pa.array(low - block.starts[text], pa.int64()),
+            "ahead": pa.array(block.anchor[segment] - low, pa.int64()),
             "lead": cut(block.anchor[segment], block.anchor[segment] + LEAD),
             "body": cut(low, end)})
     return suffixes
@@ -201,21 +202,26 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bodies = table["body"].to_pylist()
     data = np.frombuffer(b"".join([*bodies, bytes(8)]), np.uint8)
     sizes = np.fromiter(map(len, bodies), np.int64, len(bodies))
-    begins, counts = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-    of_body = np.repeat(np.arange(len(bodies)), counts)
-    offset = np.arange(len(of_body)) - np.repeat(np.cumsum(counts) - counts, counts)
-    group = string_groups(data, begins[of_body] + offset, LENGTH)
-    row_key, at = table["row_key"].to_numpy()[of_body], table["at"].to_numpy()[of_body] + offset
-    order = np.lexsort((at, row_key, group))
-    later = order[1:][group[order[1:]] == group[order[:-1]]]
-    block = table["block"].to_numpy()[of_body[later]]
-    order = np.lexsort((at[later], row_key[later], block))
-    later, block = later[order], block[order]
-    found = np.stack((row_key[later], at[later]), axis=1)
-    blocks, cuts = np.unique(block, return_index=True)
+    begins, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
+    block, row_key, at, ahead = (table[name].to_numpy() for name in ("block", "row_key", "at", "ahead"))
+    found = []
+    # Equal strings have their anchors equally far ahead, so each distance is compared by itself.
+    for distance in range(LENGTH - ANCHOR + 1):
+        skip = ahead - distance
+        body = np.flatnonzero((skip >= 0) & (skip < strings))
+        skip = skip[body]
+        group = string_groups(data, begins[body] + skip, LENGTH)
+        order = np.lexsort((at[body] + skip, row_key[body], group))
+        later = order[1:][group[order[1:]] == group[order[:-1]]]
+        found.append(np.column_stack((block[body[later]], row_key[body[later]], at[body[later]] + skip[later])))
+    found = np.concatenate(found)
+    if not len(found):
+        return
+    found = found[np.lexsort(found.T[::-1])]
+    blocks, cuts = np.unique(found[:, 0], return_index=True)
     yield pa.RecordBatch.from_pydict({
         "block": pa.array(blocks, pa.int32()), "bucket": pa.array([SPANS] * len(blocks), pa.int32()),
-        "data": pa.array([_runs(part).tobytes() for part in np.split(found, cuts[1:])][:len(blocks)], pa.binary())})
+        "data": pa.array([_runs(part[:, 1:]).tobytes() for part in np.split(found, cuts[1:])], pa.binary())})
 
 
 def _runs(found: np.ndarray) -> np.ndarray:
@@ -276,8 +282,8 @@ def remove_repeated_bytes(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
         _ask(blocks), "bucket int, block int, keys binary, around binary, owners binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, ANSWER)
     suffixes = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _suffixes(blocks), "block int, row_key long, at long, lead binary, body binary")
-    spans = suffixes.repartitionByRange("lead").mapInArrow(_compare, ANSWER)
+        _suffixes(blocks), "block int, row_key long, at long, ahead long, lead binary, body binary")
+    spans = suffixes.repartitionByRange(blocks, "lead").mapInArrow(_compare, ANSWER)
     return placed.groupBy("block").cogroup(answers.union(spans).groupBy("block")).applyInArrow(
         _cut(blocks), row_and(rows, "kept binary, n_bytes long, n_removed long, n_spans long"))
 
