@@ -127,6 +127,13 @@ def log_chances(model: Model, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """For each row of weights, the errors of all tokens that use it; ``rows`` has a line a feature."""
+    columns = np.ascontiguousarray(errors.T, dtype=np.float64)
+    total = [sum(np.bincount(used, column, shape[0]) for used in rows) for column in columns]
+    return np.ascontiguousarray(np.array(total, np.float32).T)
+
+
 def train(model: Model, batches: Iterator[Tokens]) -> tuple[np.ndarray, int]:
     """Adaptive gradient steps over all batches; the new weights as one vector, and the tokens seen."""
     weights = [model.class_weights.copy(), model.word_weights.copy()]
@@ -144,10 +151,7 @@ def train(model: Model, batches: Iterator[Tokens]) -> tuple[np.ndarray, int]:
             errors[0][np.arange(len(at)), at // CLASS_WORDS] -= 1
             errors[1][np.arange(len(frequent)), at[frequent] % CLASS_WORDS] -= 1
             for weight, square, rows, error in zip(weights, squares, (class_rows, word_rows), errors):
-                width = weight.shape[1]
-                cells = (rows[:, :, None] * width + np.arange(width)).ravel()
-                slope = np.bincount(cells, np.broadcast_to(error, (len(rows), *error.shape)).ravel(),
-                                    weight.size).reshape(weight.shape)
+                slope = _sum_by_row(rows, error, weight.shape)
                 square += slope * slope
                 weight -= RATE * slope / np.sqrt(square)
             seen += len(at)
