@@ -56,15 +56,19 @@ class Pieces:
                       else name.replace(SPACE, " ").encode() for i, name in enumerate(names)]
         self.silent = {i for i in ids if library.is_control(i)}
         self.unspaced = {i for i in ids if library.is_unknown(i)}
-        # Symbols are numbered as the pieces are; characters that are no piece follow.
-        self.symbols = {name: i for i, name in enumerate(names) if not special[i]}
-        for name in list(self.symbols):
-            for character in name:
-                self.symbols.setdefault(character, len(names) + len(self.symbols))
+        # Symbols are numbered as the pieces are; a character that is no piece
+        # has its code point, above them.
+        self.size = len(names)
+        numbers = {name: i for i, name in enumerate(names) if not special[i]}
+        self.of_code = np.arange(0x110000, dtype=np.int64) + self.size
+        for name, i in numbers.items():
+            if len(name) == 1:
+                self.of_code[ord(name)] = i
         pairs = {}
-        for name, i in list(self.symbols.items()):
+        for name, i in numbers.items():
             for cut in range(1, len(name)):
-                a, b = self.symbols.get(name[:cut]), self.symbols.get(name[cut:])
+                a, b = (int(self.of_code[ord(part)]) if len(part) == 1 else numbers.get(part)
+                        for part in (name[:cut], name[cut:]))
                 if a is not None and b is not None:
                     pairs[a << 32 | b] = i
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
@@ -73,7 +77,6 @@ class Pieces:
         scores = np.array([library.get_score(i) for i in ids])
         order = np.unique(-scores, return_inverse=True)[1]
         self.rank = order[self.merged]
-        self.size = len(names)
         self.words: dict[str, bytes] = {}
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,21 +88,31 @@ class Pieces:
 
     def _merge_rounds(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no pair remains; ``word`` numbers each symbol's word, ascending."""
-        done_symbols, done_words = [], []
+        done_symbols, done_words = [symbols[:0]], [word[:0]]
+        last = np.append(word[1:] != word[:-1], True)[:len(word)]
+        rank, merged = self._look_up(symbols, np.append(symbols[1:], -1)[:len(word)])
+        rank[last] = NONE
         while len(symbols):
-            rank, merged = self._look_up(symbols, np.append(symbols[1:], -1))
-            rank[np.append(word[1:] != word[:-1], True)] = NONE
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            best = np.minimum.reduceat(rank, starts)
             sizes = np.diff(np.append(starts, len(symbols)))
-            open_words = np.repeat(best != NONE, sizes)
-            done_symbols.append(symbols[~open_words])
-            done_words.append(word[~open_words])
-            hits = np.flatnonzero(open_words & (rank == np.repeat(best, sizes)))
+            best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            stay = best != NONE
+            done_symbols.append(symbols[~stay])
+            done_words.append(word[~stay])
+            hits = np.flatnonzero(stay & (rank == best))
             hits = hits[np.diff(word[hits], prepend=-1) != 0]  # the leftmost of each word
             symbols[hits] = merged[hits]
-            open_words[hits + 1] = False
-            symbols, word = symbols[open_words], word[open_words]
+            last[hits] = last[hits + 1]
+            stay[hits + 1] = False
+            hits = np.cumsum(stay)[hits] - 1
+            symbols, word, last, rank, merged = (
+                values[stay] for values in (symbols, word, last, rank, merged))
+            # Only pairs with a merged symbol have changed.
+            changed = np.concatenate((hits, hits[hits > 0] - 1))
+            ends = changed[last[changed]]
+            rank[ends] = NONE
+            changed = changed[~last[changed]]
+            rank[changed], merged[changed] = self._look_up(symbols[changed], symbols[changed + 1])
         symbols, word = np.concatenate(done_symbols), np.concatenate(done_words)
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
@@ -134,32 +147,25 @@ class Pieces:
         """Encode words that were not met before; each stands for itself after one space."""
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        unknown: dict[int, str] = {}
-
-        def symbol(character: str) -> int:
-            if character not in self.symbols:
-                unknown[code := self.size * 2 + ord(character)] = character
-                return code
-            return self.symbols[character]
-
-        spelled = [[symbol(c) for c in SPACE + word.replace(" ", SPACE)] for word in words]
-        short = [i for i, s in enumerate(spelled) if len(s) <= ROUND_SYMBOLS]
-        lengths = [len(spelled[i]) for i in short]
-        flat = np.fromiter((c for i in short for c in spelled[i]), np.int64, sum(lengths))
-        if len(flat):
-            flat, word = self._merge_rounds(flat, np.repeat(np.arange(len(short)), lengths))
-            cuts = np.searchsorted(word, np.arange(len(short) + 1)).tolist()
-            flat = flat.tolist()
-            for k, i in enumerate(short):
-                spelled[i] = flat[cuts[k]:cuts[k + 1]]
-        named = {code: name for name, code in self.symbols.items() if code >= self.size} | unknown
-        for word, symbols in zip(words, spelled):
-            if len(symbols) > ROUND_SYMBOLS and len(word) >= ROUND_SYMBOLS:
-                symbols = self._merge_long(symbols)
-            if max(symbols) >= self.size:  # characters without a piece become their bytes
-                symbols = [i for s in symbols for i in (
-                    [s] if s < self.size else [self.bytes_from + b for b in named[s].encode()])]
-            self.words[word] = np.array(symbols, "<u4").tobytes()
+        spelled = "".join([SPACE + word for word in words]).replace(" ", SPACE)
+        symbols = self.of_code[np.frombuffer(spelled.encode("utf-32-le"), np.uint32)]
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        number = np.repeat(np.arange(len(words)), lengths)
+        short = lengths[number] <= ROUND_SYMBOLS
+        merged, of_word = self._merge_rounds(symbols[short], number[short])
+        ids = merged.astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(of_word, np.arange(len(words) + 1))).tolist()
+        self.words.update(zip(words, map(ids.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
+        spelled_out = [(i, merged[cuts[i] // 4:cuts[i + 1] // 4].tolist())
+                       for i in np.unique(of_word[merged >= self.size]).tolist()]
+        ends = np.cumsum(lengths)
+        for i in np.flatnonzero(lengths > ROUND_SYMBOLS).tolist():
+            spelled_out.append((i, self._merge_long(symbols[ends[i] - lengths[i]:ends[i]].tolist())))
+        for i, numbers in spelled_out:  # characters without a piece become their bytes
+            self.words[words[i]] = np.array([
+                x for s in numbers for x in (
+                    [s] if s < self.size
+                    else [self.bytes_from + b for b in chr(s - self.size).encode()])], "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids with begin and end id, as little-endian 32-bit numbers."""
