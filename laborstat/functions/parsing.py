@@ -22,7 +22,7 @@ SERIES_ID_PATTERN = r"^CE.[0-9]{10}$"
 # comma parts (suites), city between the last two commas, two-letter state,
 # zip as the last word.  Groups: number, street, city, state, zip.
 ADDRESS_PATTERN = (
-    r"^\s*(\d+)\s+([^,]+),(?:.*,)?\s*([^,]+),\s*([A-Za-z]{2})\s+(\S+)\s*$")
+    r"^\s*(\d+)\s+([^,]*[^,\s][^,]*),(?:.*,)?\s*([^,]*[^,\s][^,]*),\s*([A-Za-z]{2})\s+(\S+)\s*$")
 
 
 def series_id_parts(series_id: ColumnOrName) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Reusable DataFrame steps shared by the plans."""
 
-from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast, forget_size_checks
+from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast
 from laborstat.operators.labels import (
     LABEL_COLUMNS,
     distinct_series,
@@ -8,7 +8,6 @@ from laborstat.operators.labels import (
     labeled_series,
     narrowed_to,
     normalized_observations,
-    observations_of,
 )
 from laborstat.operators.moments import MOMENT_COLUMNS, merge_moments, value_moments
 from laborstat.operators.tables import (
@@ -23,9 +22,9 @@ from laborstat.operators.tables import (
 from laborstat.operators.vintages import latest_by_key, merge_latest
 
 __all__ = [
-    "broadcast_if_small", "fits_broadcast", "forget_size_checks", "LABEL_COLUMNS",
+    "broadcast_if_small", "fits_broadcast", "LABEL_COLUMNS",
     "distinct_series", "label_observations", "labeled_series", "narrowed_to",
-    "normalized_observations", "observations_of",
+    "normalized_observations",
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
     "create_table", "fit_length", "insert_rows", "read_stored", "store_table", "latest_by_key",
     "merge_latest",

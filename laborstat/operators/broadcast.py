@@ -10,6 +10,8 @@ execution splitting skewed partitions.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,10 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 MAX_ROWS_KEY = "laborstat.maxBroadcastRows"
 
-# Outcomes of earlier checks, by the plan's semantic hash, so a dimension that
-# several joins use is counted once per session.
-_checked: dict[tuple[int, int, int], bool] = {}
-
-
-def forget_size_checks() -> None:
-    """Drop remembered outcomes, for example after the tables have changed."""
-    _checked.clear()
+# Outcomes of earlier checks, for as long as the DataFrame itself is in use: a
+# dimension that several joins of one job use is counted once, and a later job,
+# which reads its tables anew, counts again.
+_checked: WeakKeyDictionary[DataFrame, dict[int, bool]] = WeakKeyDictionary()
 
 
 def max_broadcast_rows(df: DataFrame) -> int:
@@ -41,10 +39,10 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """
     if max_rows is None:
         max_rows = max_broadcast_rows(df)
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    known = _checked.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None,

@@ -72,34 +72,20 @@ def normalized_observations(observations: DataFrame, first_year: int | None = No
             .withColumn("period", norm_key("period")))
 
 
-def observations_of(observations: DataFrame, dimension: DataFrame,
-                    bound: DataFrame | None = None) -> DataFrame:
-    """Observation rows whose (normalised) id is in ``dimension``.
-
-    A semi join against the dimension's distinct ids, broadcast when their
-    count is proven small, so the fact is filtered where it is read.
-    ``bound`` is a DataFrame the dimension was cut from (see
-    ``broadcast_if_small``).
-    """
-    ids = dimension.select("series_id").distinct()
-    checked = bound if bound is not None else dimension
-    return observations.join(broadcast_if_small(ids, bound=checked), "series_id", "left_semi")
-
-
-def narrowed_to(observations: DataFrame, dimension: DataFrame,
-                bound: DataFrame | None = None) -> DataFrame:
+def narrowed_to(observations: DataFrame, dimension: DataFrame) -> DataFrame:
     """Observations cut to ``dimension``'s series when that is cheap.
 
-    When the dimension's ids are proven small, a broadcast semi join drops the
-    other series where the rows are read.  Otherwise the rows are returned
-    as they are: shuffling every raw row to filter it would move the hot
-    series through one partition, so the caller aggregates first and its
-    later join with the dimension, on aggregated rows, does the cut.  Use it
-    only where such a join follows.
+    When the selected ids are proven few, whatever the size of the catalogue
+    they come from, a broadcast semi join drops the other series where the
+    rows are read.  Otherwise the rows are returned as they are: shuffling
+    every raw row to filter it would move the hot series through one
+    partition, so the caller aggregates first and its later join with the
+    dimension, on aggregated rows, does the cut.  Use it only where such a
+    join follows.
     """
-    ids = dimension.select("series_id").distinct()
-    if fits_broadcast(bound if bound is not None else ids):
-        return observations.join(F.broadcast(ids), "series_id", "left_semi")
+    ids = dimension.select("series_id")
+    if fits_broadcast(ids):
+        return observations.join(F.broadcast(ids.distinct()), "series_id", "left_semi")
     return observations
 
 

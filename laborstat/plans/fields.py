@@ -113,7 +113,7 @@ def run_parse_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-_ADDRESS_RE = r"'^\s*(\d+)\s+([^,]+),(?:.*,)?\s*([^,]+),\s*([A-Za-z]{2})\s+(\S+)\s*$'"
+_ADDRESS_RE = r"'^\s*(\d+)\s+([^,]*[^,\s][^,]*),(?:.*,)?\s*([^,]*[^,\s][^,]*),\s*([A-Za-z]{2})\s+(\S+)\s*$'"
 
 
 def _address_group_sql(i: int) -> str:

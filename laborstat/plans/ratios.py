@@ -55,7 +55,7 @@ from laborstat.sources import read_tables
 def _series_year_moments(observations: DataFrame, dim: DataFrame, labels: DataFrame,
                          first_year: int, last_year: int, periods: str = "all") -> DataFrame:
     obs = normalized_observations(observations, first_year, last_year, periods)
-    return value_moments(narrowed_to(obs, dim, bound=labels), ["series_id", "year"])
+    return value_moments(narrowed_to(obs, dim), ["series_id", "year"])
 
 
 def _industry_measures(observations: DataFrame, labels: DataFrame, industry_name: str,
@@ -162,7 +162,7 @@ def sector_ratio_to_base(observations: DataFrame, series: DataFrame, supersector
                   & F.lpad(F.col("industry_code").cast("string"), 8, "0").contains("000000"))
            .join(supersectors.select("supersector_code", "supersector_name"), "supersector_code")
            .select("series_id", "supersector_code", "supersector_name"))
-    moments = value_moments(narrowed_to(obs, dim, bound=catalogue), ["series_id", "year"])
+    moments = value_moments(narrowed_to(obs, dim), ["series_id", "year"])
     sectors = merge_moments(moments.join(broadcast_if_small(dim, bound=catalogue), "series_id"),
                             ["year", "supersector_code", "supersector_name"])
     # ``base`` has one row per year of the range, so its size is bounded.
@@ -303,8 +303,7 @@ def wage_change(observations: DataFrame, labels: DataFrame, from_year: int = 201
            .select("series_id"))
     first, last = min(from_year, to_year), max(from_year, to_year)
     obs = normalized_observations(observations, first, last, periods="months")
-    moments = (value_moments(narrowed_to(obs.where(F.col("year").isin(from_year, to_year)), dim,
-                                         bound=labels), ["series_id", "year"])
+    moments = (value_moments(narrowed_to(obs.where(F.col("year").isin(from_year, to_year)), dim), ["series_id", "year"])
                .join(broadcast_if_small(dim.distinct(), bound=labels), "series_id", "left_semi"))
     before = moments.where(F.col("year") == from_year).select(
         "series_id", double_mean("total", "n").alias("m_from"))

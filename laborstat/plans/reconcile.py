@@ -135,35 +135,46 @@ def run_approx_shared_series_count(spark: SparkSession, source_dir: str) -> Data
 # --------------------------------------------------------------------------- lookups
 
 def data_type_reconciliation(data_types: DataFrame, series: DataFrame) -> DataFrame:
-    """Rows of the lookup fully joined to the catalogue, counted by class.
+    """How many rows a full join of the lookup and the catalogue has in each class.
 
-    ``Match`` when both codes are present; ``In_Data_Type_Not_in_Series``
-    when only the lookup code is, and it is above 0; otherwise
-    ``In_Series_Not_in_Data_Type``.  Counts per code on each side stand in
-    for the joined rows, so the catalogue is never joined row by row.
+    A code that both hold gives a ``Match`` for every pair of its rows.  Rows
+    without a partner belong to the side they come from, except that lookup
+    codes of 0 or less, and missing ones, count as the catalogue's.  The
+    counts per code suffice, so no rows are joined.
     """
-    lookup = data_types.groupBy("data_type_code").agg(F.count(F.lit(1)).alias("n_lookup"))
-    catalogue = (series.groupBy(F.col("data_type_code").alias("series_code"))
-                 .agg(F.count(F.lit(1)).alias("n_series")))
-    joined = lookup.join(catalogue, lookup["data_type_code"] == catalogue["series_code"], "full")
-    comparison = (F.when(F.col("series_code") == F.col("data_type_code"), F.lit("Match"))
-                  .when(F.col("data_type_code") > 0, F.lit("In_Data_Type_Not_in_Series"))
-                  .otherwise(F.lit("In_Series_Not_in_Data_Type")))
-    rows = F.coalesce(F.col("n_lookup"), F.lit(1)) * F.coalesce(F.col("n_series"), F.lit(1))
-    return (joined.groupBy(comparison.alias("comparison"))
-            .agg(F.sum(rows).cast("bigint").alias("n")))
+    code, one, none = F.col("data_type_code").alias("code"), F.lit(1), F.lit(0)
+    codes = (data_types.select(code, one.alias("listed"), none.alias("used"))
+             .union(series.select(code, none, one))
+             .groupBy("code").agg(F.sum("listed").alias("listed"), F.sum("used").alias("used")))
+    paired = F.col("code").isNotNull() & (F.col("listed") > 0) & (F.col("used") > 0)
+    named = F.coalesce(F.col("code") > 0, F.lit(False))
+    counts = {
+        "Match": F.when(paired, F.col("listed") * F.col("used")),
+        "In_Data_Type_Not_in_Series": F.when(~paired & named, F.col("listed")),
+        "In_Series_Not_in_Data_Type": F.when(
+            ~paired, F.col("used") + F.when(named, none).otherwise(F.col("listed"))),
+    }
+    totals = codes.agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+    return totals.unpivot([], list(counts), "comparison", "n").where("n > 0")
 
 
 def run_data_type_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return data_type_reconciliation(*read_tables(spark, source_dir, "data_types", "series"))
 
 
-DATA_TYPE_RECONCILIATION_SQL = """SELECT CASE WHEN s.data_type_code = d.data_type_code THEN 'Match'
-            WHEN d.data_type_code > 0 THEN 'In_Data_Type_Not_in_Series'
-            ELSE 'In_Series_Not_in_Data_Type' END AS comparison,
-       count(*) AS n
-FROM data_types d FULL OUTER JOIN series s ON s.data_type_code = d.data_type_code
-GROUP BY 1"""
+DATA_TYPE_RECONCILIATION_SQL = """WITH listed AS (
+    SELECT data_type_code AS code, count(*) AS n FROM data_types GROUP BY ALL
+), used AS (
+    SELECT data_type_code AS code, count(*) AS n FROM series GROUP BY ALL
+), classes AS (
+    SELECT 'Match' AS comparison, listed.n * used.n AS n FROM listed JOIN used USING (code)
+    UNION ALL
+    SELECT if(code > 0, 'In_Data_Type_Not_in_Series', 'In_Series_Not_in_Data_Type'), n
+    FROM listed ANTI JOIN used USING (code)
+    UNION ALL
+    SELECT 'In_Series_Not_in_Data_Type', n FROM used ANTI JOIN listed USING (code)
+)
+SELECT comparison, CAST(sum(n) AS BIGINT) AS n FROM classes GROUP BY comparison"""
 
 
 def _code_reconciliation(lookup: DataFrame, series: DataFrame, code: str,

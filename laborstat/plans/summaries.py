@@ -98,7 +98,7 @@ def industry_supersectors(observations: DataFrame, labels: DataFrame,
     """
     dim = _adjusted_business(labels)
     obs = normalized_observations(observations, first_year, last_year)
-    seen = narrowed_to(obs, dim, bound=labels).select("series_id").distinct()
+    seen = narrowed_to(obs, dim).select("series_id").distinct()
     return (dim.join(seen, "series_id", "left_semi")
             .select("supersector_name").distinct()
             .orderBy(F.col("supersector_name").asc_nulls_first()))
@@ -126,7 +126,7 @@ def employment_title_years(observations: DataFrame, labels: DataFrame,
     """
     dim = _adjusted_business_employment(labels).select("series_id", "series_title")
     obs = normalized_observations(observations, first_year, last_year)
-    narrowed = narrowed_to(obs, dim, bound=labels)
+    narrowed = narrowed_to(obs, dim)
     if with_total:
         moments = value_moments(narrowed, ["series_id", "year"])
         return (merge_moments(moments.join(broadcast_if_small(dim, bound=labels), "series_id"),
@@ -157,7 +157,7 @@ def first_series_years(observations: DataFrame, labels: DataFrame, first_year: i
     """The first ``limit`` distinct (series_id, year) pairs of adjusted business series."""
     dim = _adjusted_business(labels).select("series_id")
     obs = normalized_observations(observations, first_year, last_year)
-    pairs = narrowed_to(obs, dim, bound=labels).select("series_id", "year").distinct()
+    pairs = narrowed_to(obs, dim).select("series_id", "year").distinct()
     return (pairs.join(broadcast_if_small(dim.distinct(), bound=labels), "series_id", "left_semi")
             .orderBy("series_id", "year").limit(limit))
 
@@ -180,7 +180,7 @@ def _series_moments(observations: DataFrame, dim: DataFrame, labels: DataFrame,
                     last_year: int, periods: str = "all") -> DataFrame:
     """Moments per series of the observations of ``dim``'s series in a year range."""
     obs = normalized_observations(observations, first_year, last_year, periods)
-    return value_moments(narrowed_to(obs, dim, bound=labels), ["series_id"])
+    return value_moments(narrowed_to(obs, dim), ["series_id"])
 
 
 def employment_totals(observations: DataFrame, labels: DataFrame,

@@ -16,7 +16,9 @@ left off: rows are neither lost nor counted twice.
   their partitions through the sink's commit log, so every line lands once.
 
 By default each call processes what has arrived and stops (``availableNow``);
-pass ``processing_time`` (for example ``"1 minute"``) to keep running.
+pass ``processing_time`` (for example ``"1 minute"``) to keep running, and get
+the running query to await or stop.  The ``run_*`` jobs take a ``state`` folder:
+a later call with the same folder goes on where the last one ended.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laborstat.functions import norm_key
 from laborstat.operators import conform
-from laborstat.plans.reshape import SPLIT_LENGTHS, SPLIT_SCHEMA, split_monthly
+from laborstat.plans.reshape import SPLIT_SCHEMA, split_monthly
 from laborstat.session import work_path
 from laborstat.sources import table_path
 from laborstat.sources.flat_files import (
@@ -56,11 +58,14 @@ def stream_source_path(path: str) -> str:
 def read_parquet_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``, with the schema of the files present."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    present = spark.read.parquet(path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if any(file.endswith(f"/{name}") for file in present.inputFiles()):  # a file, not a folder
+        path = stream_source_path(path)
+    reader = spark.readStream.schema(present.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(path)
 
 
 def _start(writer, processing_time: str | None) -> StreamingQuery:
@@ -69,10 +74,8 @@ def _start(writer, processing_time: str | None) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
-def _finish(queries: list[StreamingQuery], processing_time: str | None) -> None:
-    if processing_time is None:
-        for q in queries:
-            q.awaitTermination()
+# Files that one micro-batch of a job takes, so a failure repeats a bounded piece of work.
+FILES_PER_BATCH = 1000
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -83,7 +86,7 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def observation_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                               processing_time: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Running row counts per (year, series_id) of observations arriving at ``source``.
 
     Returns the current count table.  The state holds one row per
@@ -99,25 +102,29 @@ def observation_counts_stream(spark: SparkSession, source: str, output: str, che
 
     query = _start(counts.writeStream.outputMode("update").foreachBatch(write_epoch)
                    .option("checkpointLocation", checkpoint), processing_time)
-    _finish([query], processing_time)
+    if processing_time:
+        return query
+    query.awaitTermination()
     return current_counts(spark, output)
 
 
 def split_monthly_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          processing_time: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Append arriving monthly rows to the monthly table at ``output``; return the table."""
     rows = conform(split_monthly(read_parquet_stream(spark, source, max_files_per_trigger)),
-                   SPLIT_SCHEMA, SPLIT_LENGTHS)
+                   SPLIT_SCHEMA)
     query = _start(rows.writeStream.format("parquet").option("path", output)
                    .option("checkpointLocation", checkpoint), processing_time)
-    _finish([query], processing_time)
+    if processing_time:
+        return query
+    query.awaitTermination()
     return spark.read.schema(SPLIT_SCHEMA).parquet(output)
 
 
 def load_flat_files_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                            processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Parse arriving delivered lines into the line table at ``output``.
 
     Returns the observations; ``stream_quarantine`` gives the rejected lines.
@@ -126,7 +133,9 @@ def load_flat_files_stream(spark: SparkSession, source: str, output: str, checkp
     query = _start(line_outcomes(classify_lines(lines)).writeStream.format("parquet")
                    .partitionBy("outcome").option("path", output)
                    .option("checkpointLocation", checkpoint), processing_time)
-    _finish([query], processing_time)
+    if processing_time:
+        return query
+    query.awaitTermination()
     return stream_observations(spark, output)
 
 
@@ -140,19 +149,28 @@ def stream_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return read_outcome(spark, output, QUARANTINE)
 
 
-def run_observation_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = work_path(spark, "counts-stream")
-    return observation_counts_stream(spark, table_path(source_dir, "observations"),
-                                     f"{folder}/table", f"{folder}/checkpoint")
+def run_observation_counts_stream(spark: SparkSession, source_dir: str, state: str | None = None,
+                                  processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """Counts of ``observations``; table and progress lie below ``state`` (default: a new folder)."""
+    folder = state or work_path(spark, "counts-stream")
+    return observation_counts_stream(
+        spark, table_path(source_dir, "observations"), f"{folder}/table", f"{folder}/checkpoint",
+        processing_time, FILES_PER_BATCH)
 
 
-def run_split_monthly_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = work_path(spark, "monthly-stream")
-    return split_monthly_stream(spark, table_path(source_dir, "observations"),
-                                f"{folder}/table", f"{folder}/checkpoint")
+def run_split_monthly_stream(spark: SparkSession, source_dir: str, state: str | None = None,
+                             processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """Monthly rows of ``observations``; table and progress lie below ``state``."""
+    folder = state or work_path(spark, "monthly-stream")
+    return split_monthly_stream(
+        spark, table_path(source_dir, "observations"), f"{folder}/table", f"{folder}/checkpoint",
+        processing_time, FILES_PER_BATCH)
 
 
-def run_load_flat_files_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = work_path(spark, "loaded-stream")
-    return load_flat_files_stream(spark, table_path(source_dir, "release_lines"),
-                                  f"{folder}/lines", f"{folder}/checkpoint")
+def run_load_flat_files_stream(spark: SparkSession, source_dir: str, state: str | None = None,
+                               processing_time: str | None = None) -> DataFrame | StreamingQuery:
+    """Typed rows of ``release_lines``; table and progress lie below ``state``."""
+    folder = state or work_path(spark, "loaded-stream")
+    return load_flat_files_stream(
+        spark, table_path(source_dir, "release_lines"), f"{folder}/table", f"{folder}/checkpoint",
+        processing_time, FILES_PER_BATCH)

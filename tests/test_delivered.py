@@ -119,3 +119,18 @@ def test_raw_files_load_like_their_lines(spark):
     expected = sorted(tuple(r) for r in load_flat_files(expected_lines).collect())
     assert rows == expected
     assert len(rows) == 15
+
+
+def test_line_numbers_survive_another_way_of_splitting(spark, tmp_path):
+    (tmp_path / "big.txt").write_text("".join(f"line {i}\n" for i in range(1, 20001)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "20000")
+        lines = read_numbered_lines(spark, str(tmp_path))
+        spark.conf.set(key, "7000")
+        rows = lines.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(rows) == 20000
+    assert all(r["line"] == f"line {r['line_no']}" for r in rows)

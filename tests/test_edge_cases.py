@@ -359,3 +359,54 @@ def test_revision_triangle_depth(spark):
     assert [tuple(r)[4:] for r in one.collect()] == [(Decimal("1.000"), Decimal("0.000"))]
     with pytest.raises(ValueError):
         quality.revision_triangle(obs, depth=0)
+
+
+def test_long_text_is_stored_whole(spark):
+    from laborstat.operators import store_table
+    from laborstat.plans.reshape import SPLIT_SCHEMA, split_monthly
+    from laborstat.session import work_path
+    rows = [("A", 2000, "M01", 1, "f" * 101), ("A", 2000, "M01 and a note", 2, "g  ")]
+    stored = store_table(split_monthly(observations(spark, rows)), work_path(spark, "monthly"), SPLIT_SCHEMA)
+    assert sorted((r["period"], r["footnote_codes"]) for r in stored.collect()) == [
+        ("M01", "f" * 101), ("M01 AND A NOTE", "g  ")]
+
+
+def test_blank_street_or_city_gives_no_fields(spark):
+    from laborstat.plans.fields import parse_address, unparsed_addresses
+    rows = [(1, "12 Main Street, , CA 90001"), (2, "12  , Town, CA 90001"), (3, "12 Main Street, Town, CA 90001")]
+    parsed = parse_address(spark.createDataFrame(rows, "address_id long, addr string"))
+    got = {r["address_id"]: tuple(r)[2:] for r in parsed.collect()}
+    assert got == {1: (None,) * 5, 2: (None,) * 5, 3: (12, "Main Street", "Town", "CA", "90001")}
+    assert sorted(r["address_id"] for r in unparsed_addresses(parsed).collect()) == [1, 2]
+
+
+def test_no_delivered_lines_give_no_rows(spark):
+    from laborstat.plans.loading import store_flat_files
+    from laborstat.session import work_path
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    assert store_flat_files(lines, work_path(spark, "lines")).collect() == []
+
+
+def test_revisions_within_and_across_months(spark):
+    from laborstat.plans.quality import revisions_by_release
+    at = lambda month, day: dt.datetime(2021, month, day, 12)
+    rows = [("A", 2020, "M01", v, None, t) for v, t in [
+        (10, at(1, 5)), (12, at(1, 9)), (12, at(1, 20)), (15, at(4, 2)), (15, at(5, 2)), (None, at(5, 3))]]
+    got = {r["release_month"].month: (r["revisions"], r["series"], r["mean_abs_revision"])
+           for r in revisions_by_release(observations(spark, rows)).collect()}
+    assert got == {1: (1, 1, 2.0), 4: (1, 1, 3.0), 5: (1, 1, None)}
+
+
+def test_merge_rewrites_only_touched_years(spark):
+    import glob
+
+    from laborstat.plans.quality import latest_vintage_observations, merge_current_values
+    from laborstat.session import work_path
+    at = lambda day: dt.datetime(2021, 1, day)
+    old = observations(spark, [("A", 2000, "M01", 1, None, at(1)), ("A", 2001, "M01", 2, None, at(1))])
+    new = observations(spark, [("a ", 2001, "m01", 3, None, at(2)), ("B", 2001, "M02", 4, None, at(2))])
+    folder = work_path(spark, "current")
+    merged = merge_current_values(latest_vintage_observations(old), new, folder)
+    assert sorted((r["series_id"], r["year"], int(r["value"])) for r in merged.collect()) == [
+        ("A", 2000, 1), ("A", 2001, 3), ("B", 2001, 4)]
+    assert [path.rsplit("/", 1)[1] for path in glob.glob(f"{folder}/year=*")] == ["year=2001"]

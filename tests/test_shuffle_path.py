@@ -11,7 +11,6 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from laborstat.operators import forget_size_checks
 from laborstat.operators.broadcast import MAX_ROWS_KEY
 from laborstat.plans import coverage, fields, ratios, reconcile, summaries
 
@@ -35,12 +34,10 @@ def no_broadcast(spark):
     spark.conf.set(MAX_ROWS_KEY, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    forget_size_checks()
     yield spark
     spark.conf.unset(MAX_ROWS_KEY)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_threshold)
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    forget_size_checks()
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])

@@ -17,6 +17,7 @@ from laborstat.streaming import (
     stream_quarantine,
     stream_source_path,
 )
+from laborstat.streaming.jobs import run_observation_counts_stream, run_split_monthly_stream
 
 
 def counts_of(df):
@@ -74,3 +75,26 @@ def test_loading_stream_equals_batch(spark, small_dir):
     good_headers = lines.where("line_no = 1").count() - bad_headers
     # every line is an observation, a quarantined line or a good header
     assert result.count() + quarantine.count() + good_headers == lines.count()
+
+
+def test_job_resumes_from_its_state_folder(spark):
+    source, state = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    first = observations(spark, [("A", 2000, "M01", 1), ("B", 2000, "M01", 3)])
+    second = observations(spark, [("A", 2000, "M03", 1)])
+    first.write.parquet(f"{source}/observations.parquet/part=1")
+    run_observation_counts_stream(spark, source, state)
+    second.write.parquet(f"{source}/observations.parquet/part=2")
+    result = run_observation_counts_stream(spark, source, state)
+    assert counts_of(result) == counts_of(observation_counts(first.unionByName(second)))
+
+
+def test_continuous_mode_returns_the_running_query(spark, small_dir):
+    state = tempfile.mkdtemp(prefix="stream-")
+    query = run_split_monthly_stream(spark, small_dir, state, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    expected = split_monthly(read_table(spark, small_dir, "observations")).count()
+    assert run_split_monthly_stream(spark, small_dir, state).count() == expected
