@@ -252,7 +252,7 @@ def _cut(buckets: int):
         removed = arrays.covered(size, np.concatenate(low), np.concatenate(high) + LENGTH)
         stays = ~removed
         stays[block.starts[1:] - 1] = False  # the line feed after each text
-        total = lambda marks: np.diff(np.concatenate(([0], np.cumsum(marks)))[block.starts])
+        total = lambda marks: np.add.reduceat(marks, block.starts[:-1], dtype=np.int64)
         ends = np.cumsum(total(stays))
         flat = block.data[:size][stays].tobytes()
         return pa.table({
