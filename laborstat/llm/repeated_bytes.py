@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm import arrays
-from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed, row_and
+from laborstat.llm.corpus import block_count, hashed_block, keyed, row_and
 from laborstat.sources import read_table
 
 LENGTH = 100
 ANCHOR = 32
 LEAD = 16
+# Text bytes of a block: several numbers are held for each byte of it.
+BLOCK_BYTES = 4 << 20
 # Strings whose hashes are computed at once; their arrays fit a processor's cache.
 TILE = 1 << 17
 UNIQUE, COPY, PARTLY = 0, 1, 2
