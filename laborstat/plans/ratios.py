@@ -1,15 +1,15 @@
 """Shares, ratios to a base series, and change between years.
 
-All of them compare two aggregates of the same fact.  Both aggregates come
-from one pass: the observations of every series either side needs are
-reduced to per series-year moments (map-side combined, so the re-published
-headline series costs nothing extra), and the two sides are cut from those
-moments and joined.  The joins are between aggregates, never raw rows.
+All of them compare two aggregates of the same fact.  The observations of
+every series that either side needs are reduced to per series-year moments
+(map-side combined, so the re-published headline series costs nothing extra),
+and the two sides are cut from those moments and joined.  The joins are between
+aggregates, never raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborstat.functions import (
@@ -153,24 +153,26 @@ def sector_ratio_to_base(observations: DataFrame, series: DataFrame, supersector
     years without base rows are dropped.
     """
     obs = normalized_observations(observations, first_year, last_year)
-    base = (value_moments(obs.where(F.col("series_id") == base_series), ["year"])
-            .select("year", double_mean("total", "n").alias("base_mean")))
-    catalogue = distinct_series(series)
-    dim = (catalogue
-           .where((F.col("data_type_code") == ALL_EMPLOYEES_TYPE)
-                  & (norm_key("seasonal") == "S")
-                  & F.lpad(F.col("industry_code").cast("string"), 8, "0").contains("000000"))
-           .join(supersectors.select("supersector_code", "supersector_name"), "supersector_code")
-           .select("series_id", "supersector_code", "supersector_name"))
+    sectors = (distinct_series(series)
+               .where((F.col("data_type_code") == ALL_EMPLOYEES_TYPE)
+                      & (norm_key("seasonal") == "S")
+                      & F.lpad(F.col("industry_code").cast("string"), 8, "0").contains("000000"))
+               .join(supersectors.select("supersector_code", "supersector_name"), "supersector_code")
+               .select("series_id", "supersector_code", "supersector_name", F.lit(False).alias("is_base")))
+    # The base series is one more group, so the observations are read once.
+    base = observations.sparkSession.range(1).select(
+        F.lit(base_series), F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(True))
+    dim = sectors.union(base)
     moments = value_moments(narrowed_to(obs, dim), ["series_id", "year"])
-    sectors = merge_moments(moments.join(broadcast_if_small(dim, bound=catalogue), "series_id"),
-                            ["year", "supersector_code", "supersector_name"])
-    # ``base`` has one row per year of the range, so its size is bounded.
-    return (sectors.join(F.broadcast(base), "year")
-            .select("year", "supersector_name",
-                    double_mean("total", "n").alias("avg_total_empl"), "base_mean")
-            .select("year", "supersector_name", "avg_total_empl",
-                    double_ratio("avg_total_empl", "base_mean").alias("ratio")))
+    means = (merge_moments(moments.join(broadcast_if_small(dim), "series_id"),
+                           ["year", "supersector_code", "supersector_name", "is_base"])
+             .withColumn("mean", double_mean("total", "n")))
+    year = Window.partitionBy("year")  # a row for each supersector
+    return (means.withColumn("has_base", F.bool_or("is_base").over(year))
+            .withColumn("base_mean", F.max(F.when(F.col("is_base"), F.col("mean"))).over(year))
+            .where("has_base AND NOT is_base")
+            .select("year", "supersector_name", F.col("mean").alias("avg_total_empl"),
+                    double_ratio("mean", "base_mean").alias("ratio")))
 
 
 def run_sector_ratio_to_base(spark: SparkSession, source_dir: str) -> DataFrame:
