@@ -19,17 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from laborstat.plans import (
     coverage,
     fields,
+    industries,
     loading,
     quality,
     ratios,
     reconcile,
     reshape,
+    review,
     summaries,
+    upkeep,
 )
 from laborstat.session import build_session
 from laborstat.streaming import jobs as streams
 
-_MODULES = (coverage, reshape, summaries, ratios, reconcile, fields, quality, loading, streams)
+_MODULES = (coverage, reshape, summaries, ratios, reconcile, fields, quality, loading, industries,
+            review, upkeep, streams)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

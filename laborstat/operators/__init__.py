@@ -19,7 +19,13 @@ from laborstat.operators.tables import (
     read_stored,
     store_table,
 )
-from laborstat.operators.vintages import latest_by_key, merge_latest
+from laborstat.operators.vintages import (
+    current_months,
+    current_value,
+    latest_by_key,
+    merge_latest,
+    monthly_deliveries,
+)
 
 __all__ = [
     "broadcast_if_small", "fits_broadcast", "LABEL_COLUMNS",
@@ -27,5 +33,5 @@ __all__ = [
     "normalized_observations",
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
     "create_table", "fit_length", "insert_rows", "read_stored", "store_table", "latest_by_key",
-    "merge_latest",
+    "merge_latest", "current_months", "current_value", "monthly_deliveries",
 ]

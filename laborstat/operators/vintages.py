@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborstat.functions import is_month, month_number
+from laborstat.operators.labels import normalized_observations
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   payload: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +46,31 @@ def merge_latest(current: DataFrame, updates: DataFrame,
                            order=("loaded_at", "value"),
                            payload=[c for c in columns if c not in keys])
     return merged.select(*columns)
+
+
+def current_value(condition: Column | None = None) -> Column:
+    """Aggregate: the current value of a group's rows, or of those that meet ``condition``.
+
+    It is the value of the row that ``latest_by_key`` would choose, so several
+    series of one group can be put side by side in a single aggregate.
+    """
+    delivery = F.struct("loaded_at", "value")
+    return F.max(delivery if condition is None else F.when(condition, delivery))["value"]
+
+
+def monthly_deliveries(observations: DataFrame, id_pattern: str | None = None) -> DataFrame:
+    """Monthly rows with their ``month`` as a number, of the series whose ids match a pattern."""
+    rows = (normalized_observations(observations.where(is_month("period")))
+            .withColumn("month", month_number("period")))
+    return rows if id_pattern is None else rows.where(F.col("series_id").rlike(id_pattern))
+
+
+def current_months(observations: DataFrame, id_pattern: str | None = None) -> DataFrame:
+    """Current value of every series and month that has one.
+
+    ``month_index`` numbers the calendar months, so months a year apart differ by 12.
+    """
+    return (monthly_deliveries(observations, id_pattern)
+            .groupBy("series_id", "year", "month").agg(current_value().alias("value"))
+            .where(F.col("value").isNotNull())
+            .withColumn("month_index", F.col("year") * 12 + F.col("month") - 1))

@@ -67,6 +67,17 @@ labeled AS (
 )"""
 
 
+# Common table expression (after OBS_CTE): the current value of every series and month.
+MONTHS_CTE = """months AS (
+    SELECT series_id, year, month, year * 12 + month - 1 AS month_index, value
+    FROM (SELECT *, CAST(substr(period, 2) AS INTEGER) AS month,
+                 row_number() OVER (PARTITION BY series_id, year, period
+                                    ORDER BY loaded_at DESC, value DESC NULLS LAST) AS place
+          FROM obs WHERE regexp_matches(period, '^M(0[1-9]|1[0-2])$'))
+    WHERE place = 1 AND value IS NOT NULL
+)"""
+
+
 def sql_label_is(column: str, text: str) -> str:
     """SQL test: ``column`` equals ``text`` ignoring case and outer spaces."""
     return f"lower(trim({column})) = '{text.lower()}'"
