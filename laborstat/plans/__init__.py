@@ -12,4 +12,7 @@ taking ``(spark, source_dir)`` that read a folder of delivered tables, and
 * ``fields``    - series id, title and address parsing.
 * ``quality``   - duplicates, repeated keys, current vintage.
 * ``loading``   - delivered data-file lines to typed observations.
+* ``industries`` - monthly employment by industry: report, panel, downturns, checks.
+* ``review``    - suspect values, forecasts, a downloaded extract checked.
+* ``upkeep``    - a release applied to the current values, the catalogue repaired.
 """

@@ -149,16 +149,24 @@ PANEL_SCHEMA = StructType([
 ])
 
 
+def _industry_deliveries(observations: DataFrame) -> DataFrame:
+    """Monthly rows of the industry series with their codes, cut from ids already known as valid."""
+    sid = F.col("series_id")
+    return monthly_deliveries(observations, INDUSTRY_IDS).select(
+        F.substring(sid, 4, 8).cast("bigint").alias("industry_code"),
+        F.substring(sid, 3, 1).alias("seasonal"),
+        F.substring(sid, 12, 2).cast("bigint").alias("data_type_code"),
+        "year", "month", "value", "loaded_at")
+
+
 def industry_month_panel(observations: DataFrame, industries: DataFrame) -> DataFrame:
     """One row per industry, seasonal flag and month with its main figures side by side.
 
     ``weekly_payroll`` is in thousand dollars, NULL unless employees, hours
     and hourly pay are all known.
     """
-    parts = series_id_parts("series_id")
-    rows = monthly_deliveries(observations, INDUSTRY_IDS).withColumns(
-        {name: parts[name] for name in ("industry_code", "seasonal", "data_type_code")})
-    wide = (rows.where(F.col("data_type_code").isin(*PANEL_TYPES.values()))
+    wide = (_industry_deliveries(observations)
+            .where(F.col("data_type_code").isin(*PANEL_TYPES.values()))
             .groupBy("industry_code", "seasonal", "year", "month")
             .agg(*[current_value(F.col("data_type_code") == code).alias(name)
                    for name, code in PANEL_TYPES.items()])
@@ -273,10 +281,7 @@ def seasonal_factors(observations: DataFrame) -> DataFrame:
     Per industry, data type and month: the mean and extremes over the years of
     unadjusted / adjusted.
     """
-    parts = series_id_parts("series_id")
-    pairs = (monthly_deliveries(observations, INDUSTRY_IDS)
-             .withColumns({name: parts[name]
-                           for name in ("industry_code", "seasonal", "data_type_code")})
+    pairs = (_industry_deliveries(observations)
              .groupBy("industry_code", "data_type_code", "year", "month")
              .agg(current_value(F.col("seasonal") == "U").alias("unadjusted"),
                   current_value(F.col("seasonal") == "S").alias("adjusted")))

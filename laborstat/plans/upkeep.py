@@ -62,8 +62,8 @@ def current_values(merged: DataFrame) -> DataFrame:
 
 
 def store_release(current: DataFrame, release: DataFrame, folder: str) -> DataFrame:
-    """Apply a release and write the merged table, by year, to the new ``folder``."""
-    apply_release(current, release).write.partitionBy("year").parquet(folder)
+    """Apply a release and write the merged table to the new ``folder``."""
+    apply_release(current, release).write.parquet(folder)
     return current.sparkSession.read.parquet(folder)
 
 
