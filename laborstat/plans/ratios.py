@@ -307,13 +307,14 @@ def wage_change(observations: DataFrame, labels: DataFrame, from_year: int = 201
     obs = normalized_observations(observations, first, last, periods="months")
     moments = (value_moments(narrowed_to(obs.where(F.col("year").isin(from_year, to_year)), dim), ["series_id", "year"])
                .join(broadcast_if_small(dim.distinct(), bound=labels), "series_id", "left_semi"))
-    before = moments.where(F.col("year") == from_year).select(
-        "series_id", double_mean("total", "n").alias("m_from"))
-    after = moments.where(F.col("year") == to_year).select(
-        "series_id", double_mean("total", "n").alias("m_to"))
-    return (before.join(after, "series_id")
-            .select("series_id",
-                    double_ratio(F.col("m_to") - F.col("m_from"), "m_from").alias("perc_change")))
+    mean = double_mean("total", "n")
+    is_from, is_to = F.col("year") == from_year, F.col("year") == to_year
+    both = (moments.groupBy("series_id")
+            .agg(F.max(F.when(is_from, mean)).alias("m_from"), F.max(F.when(is_to, mean)).alias("m_to"),
+                 (F.bool_or(is_from) & F.bool_or(is_to)).alias("has_both"))
+            .where("has_both"))
+    return both.select("series_id", double_ratio(F.col("m_to") - F.col("m_from"), "m_from")
+                       .alias("perc_change"))
 
 
 def run_wage_change(spark: SparkSession, source_dir: str) -> DataFrame:
