@@ -15,11 +15,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm import arrays
-from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed, row_and
+from laborstat.llm.corpus import (
+    BLOCK_BYTES,
+    WHITE_SPACE,
+    block_count,
+    hashed_block,
+    keyed,
+    row_and,
+)
 from laborstat.sources import read_table
 
 WINDOW_WORDS = 35
@@ -94,14 +101,23 @@ def _cut(window: int, buckets: int):
     return cut
 
 
+def _cut_bytes(block: BlockWindows, opens: np.ndarray, closes: np.ndarray,
+               begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of what goes with each span of words, so that one gap stays in its place.
+
+    The white space after the span goes along; at the end of a text, that before it.
+    """
+    last = begins[closes + 1]
+    low = np.where(last, block.end[opens - 1], block.begin[opens])
+    high = np.where(last, block.end[closes], np.append(block.begin, 0)[closes + 1])
+    whole = np.flatnonzero(last & begins[opens])
+    text = np.searchsorted(block.first_word, opens[whole], side="right") - 1
+    low[whole], high[whole] = block.starts[text], block.starts[text + 1] - 1
+    return low, high
+
+
 def _result(block: BlockWindows, gone: np.ndarray) -> pa.Table:
     first = block.first_word
-    # A kept word takes the white space after it along, written as one space.
-    stays = arrays.covered(block.starts[-1] + 1, block.begin[~gone], block.end[~gone] + 1)
-    data = np.where(arrays.SPACE[block.data], np.uint8(32), block.data)[:len(stays)]
-    sizes = np.concatenate(([0], np.cumsum(stays)))[block.starts]
-    flat = data[stays].tobytes()
-    texts = [flat[a:max(a, b - 1)] for a, b in zip(sizes[:-1].tolist(), sizes[1:].tolist())]
     removed = np.concatenate(([0], np.cumsum(gone)))[first]
     # A span ends with its text, even if the next text begins with a removed word.
     begins = np.zeros(len(gone) + 1, bool)
@@ -113,6 +129,12 @@ def _result(block: BlockWindows, gone: np.ndarray) -> pa.Table:
     spans = pa.StructArray.from_arrays(
         [pa.array(opens - offset, pa.int64()), pa.array(closes + 1 - offset, pa.int64())],
         names=["first", "end"])
+    cuts = _cut_bytes(block, opens, closes, begins)
+    stays = ~arrays.covered(block.starts[-1], *cuts)
+    sizes = np.concatenate(([0], np.cumsum(stays)))[block.starts].tolist()
+    flat = block.data[:len(stays)][stays].tobytes()
+    absent = block.table["text"].is_null().to_pylist()
+    texts = [None if null else flat[a:b - 1] for null, a, b in zip(absent, sizes[:-1], sizes[1:])]
     return pa.table({
         "row": block.table["row"],
         "text": pa.array(texts, pa.binary()).cast(pa.string()),
@@ -125,11 +147,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
                              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every word that lies in a window of words found elsewhere, too.
 
-    One row per input row: its other columns as ``row``, the kept words as
-    ``text`` joined by single spaces, ``n_words``, ``n_removed``, and the
+    One row per input row: its other columns as ``row``, the ``text`` without
+    the removed spans and otherwise byte for byte, ``n_words``, ``n_removed``, and the
     removed ``spans`` as word numbers [first, end).  Windows are judged on the input, so every copy
-    of a passage goes, also within one text.  A null or empty text has no
-    words and gives an empty text; texts shorter than the window stay whole;
+    of a passage goes, also within one text.  A text that loses all its words
+    is empty; a null text stays null; texts shorter than the window stay whole;
     null and repeated ids are rows of their own.
     """
     rows = keyed(documents)
@@ -142,8 +164,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS,
         _cut(window, blocks), row_and(rows, RESULT))
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by single spaces; null counts as empty."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"[{WHITE_SPACE}]+", " "))
+
+
 def run_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated passages of ``documents``: what goes from each, and a digest of what stays."""
+    """Repeated passages of ``documents``: what goes from each, and a digest of the words that stay."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents).select(
-        "row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "row.doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
