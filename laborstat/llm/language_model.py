@@ -1,25 +1,26 @@
 """Score texts with a hashed maximum-entropy language model trained on the corpus itself.
 
-The next word is predicted in two factors: its class, then the word within its
-class.  The most frequent words fill the classes; all other words form one
-more class, in which a word's chance follows from its count.  Both factors are
-softmax functions over hashed features of the words before: the last word, the
-last two together, and two skip features (only the second and only the third
-word back).
-
-Token counts cover all training texts.  Tasks train on their own texts and
-Spark averages their weights after each round; every training text is used
-once.  The model has a fixed size, so it is broadcast whatever the corpus.
+The next word is predicted in steps: its class, then ever smaller groups of
+the class down to the word.  Words are numbered by falling frequency; classes
+are ranges of equal weight, and their depth grows with the vocabulary, so
+every training word has a chance that depends on its context.  Each step is a
+softmax over hashed features of the words before: the last word, the last two
+together, and two skip features (only the second and only the third word back).
+
+The model is split by the last word: each share of the contexts has weights of
+its own, trained and used in one task on the tokens that follow them.  There
+are as many shares as blocks of text, so the weights grow with the corpus and
+are never gathered.  What follows a very frequent word is dealt to several
+shares by block.  Every training token is used once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,34 +29,72 @@ from laborstat.llm.corpus import BLOCK_BYTES, block_count, hashed_block, keyed,
 from laborstat.session import work_path
 from laborstat.sources import read_table
 
-CLASSES = CLASS_WORDS = 32
-# Rows of hashed weights, as a power of two, for the class and for the word in it.
-CLASS_BITS, WORD_BITS = 13, 14
-ROUNDS = 2
+WAYS = 32  # outcomes of one step
+# Rows of hashed weights in each share, as a power of two.
+ROW_BITS = 16
 RATE = 0.15
 BATCH_TOKENS = 1 << 14
-# Weight vectors that one task averages; more are averaged in several levels.
-FAN_IN = 64
+# Part of each chance that follows from the word's frequency alone.
+PLAIN = 0.05
+# Tokens after one word that go to the same share.
+SHARE_TOKENS = 1 << 16
 END = arrays.spread(np.array([1], np.uint64))[0]
-# Stand for the missing words before a text's first ones.
-BEFORE = arrays.spread(np.arange(2, 5, dtype=np.uint64))
 TOTALS = -1
+# Ranks at which the buckets report how many tokens their most frequent words make up.
+RANKS = np.unique((1.1 ** np.arange(300)).astype(np.int64))
 
 
 @dataclass
-class Model:
-    """Weights, the hashes of the frequent words, and what the rare words' class holds."""
-
-    words: np.ndarray        # ascending hashes
-    place: np.ndarray        # class * CLASS_WORDS + number in the class, for each of them
-    class_bias: np.ndarray
-    word_bias: np.ndarray
-    class_weights: np.ndarray
-    word_weights: np.ndarray
+class Vocabulary:
+    """How the word numbers are grouped; its size does not depend on the corpus."""
+
     tokens: int              # N and V of the training texts
     distinct: int
-    rare_tokens: int
-    rare_distinct: int
+    unknown: int             # the number that all words unknown in training share
+    ids: np.ndarray          # at these numbers ...
+    mass: np.ndarray         # ... so many tokens have a lower one
+
+    def __post_init__(self):
+        size = max(self.unknown + 1, WAYS)
+        even = np.interp(np.arange(1, WAYS) / WAYS * self.mass[-1], self.mass, self.ids)
+        self.bounds = np.array([0, *np.ceil(even).astype(np.int64), size])
+        for c in range(1, WAYS):  # no class is empty
+            self.bounds[c] = min(max(self.bounds[c], self.bounds[c - 1] + 1), size - WAYS + c)
+        width = np.diff(self.bounds)
+        self.step = np.ones(WAYS, np.int64)
+        while (small := self.step * WAYS < width).any():
+            self.step[small] *= WAYS
+        edges = self.bounds[:-1, None] + np.arange(WAYS + 1) * self.step[:, None]
+        self.class_bias = self._bias(self.bounds[None])
+        self.top_bias = self._bias(np.minimum(edges, self.bounds[1:, None]))
+
+    def _bias(self, edges: np.ndarray) -> np.ndarray:
+        mass = np.diff(np.interp(edges, self.ids, self.mass), axis=1) + 1e-3
+        some = (np.diff(edges, axis=1) > 0) & (edges[:, :-1] <= self.unknown)
+        return np.where(some, np.log(mass), -99).astype(np.float32)
+
+    def plain(self, ids: np.ndarray) -> np.ndarray:
+        """The chance of each word by its frequency alone."""
+        at = np.clip(np.searchsorted(self.ids, ids, side="right"), 1, len(self.ids) - 1)
+        return ((self.mass[at] - self.mass[at - 1]) / (self.ids[at] - self.ids[at - 1])
+                / self.mass[-1])
+
+    def steps(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step: the tokens that take it, a hash of where they are, the outcome and its bias."""
+        of_class = np.searchsorted(self.bounds, ids, side="right") - 1
+        yield np.arange(len(ids)), np.zeros(len(ids), np.uint64), of_class, self.class_bias
+        at = np.flatnonzero(np.diff(self.bounds)[of_class] > 1)
+        of_class = of_class[at]
+        low, end, step = self.bounds[of_class], self.bounds[of_class + 1], self.step[of_class]
+        bias, depth = self.top_bias[of_class], 1
+        while len(at):
+            outcome = (ids[at] - low) // step
+            yield at, arrays.spread((low * 16 + depth).astype(np.uint64)), outcome, bias
+            more = np.flatnonzero(step > 1)
+            at, end = at[more], end[more]
+            low, step = (low + outcome * step)[more], step[more] // WAYS
+            inside = low[:, None] + np.arange(WAYS) * step[:, None] < end[:, None]
+            bias, depth = np.where(inside, np.float32(0), np.float32(-99)), depth + 1
 
 
 class Tokens:
@@ -75,87 +114,59 @@ class Tokens:
         self.hashes[is_word] = arrays.word_hashes(data, begin, end)
         self.position = np.arange(len(self.hashes)) - np.repeat(ends - self.count + 1, self.count)
 
-    def contexts(self) -> list[np.ndarray]:
-        """The features of each token: hashes of what stands before it."""
-        back = []
+    def back(self, numbers: np.ndarray, missing: int) -> np.ndarray:
+        """The numbers of the last, second and third word before each token."""
+        out = np.full((3, len(numbers)), missing)
         for k in (1, 2, 3):
-            shifted = np.full_like(self.hashes, BEFORE[k - 1])
-            shifted[k:] = self.hashes[:-k]
-            back.append(np.where(self.position >= k, shifted, BEFORE[k - 1]))
-        both = arrays.spread(back[0] * arrays.SPREAD[0] + back[1])
-        return [back[0], both, back[1] + arrays.SPREAD[1], back[2] + arrays.SPREAD[2]]
-
-
-def _places(model: Model, hashes: np.ndarray) -> np.ndarray:
-    """Class and number of each token in one figure; the rare class follows the others."""
-    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-    return np.where(model.words[at] == hashes, model.place[at], CLASSES * CLASS_WORDS)
-
-
-def _log_softmax(values: np.ndarray) -> np.ndarray:
-    values = values - values.max(axis=1, keepdims=True)
-    return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
-
-
-def _factors(model: Model, contexts: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Weight rows and log chances of the class, and of the word within it for frequent words."""
-    shift = np.uint64(64 - CLASS_BITS)
-    class_rows = np.stack([c * arrays.SPREAD[1] >> shift for c in contexts]).astype(np.int64)
-    class_log = model.class_bias + sum(model.class_weights[rows] for rows in class_rows)
-    frequent = np.flatnonzero(place < CLASSES * CLASS_WORDS)
-    of_class = place[frequent] // CLASS_WORDS
-    mixed = (of_class + 1).astype(np.uint64) * arrays.SPREAD[2]
-    word_rows = np.stack([arrays.spread(c[frequent] ^ mixed) >> np.uint64(64 - WORD_BITS)
-                          for c in contexts]).astype(np.int64)
-    word_log = model.word_bias[of_class] + sum(model.word_weights[rows] for rows in word_rows)
-    return class_rows, _log_softmax(class_log), frequent, word_rows, _log_softmax(word_log)
-
-
-def log_chances(model: Model, tokens: Tokens, counts: np.ndarray) -> np.ndarray:
-    """log10 of each token's chance, given the words before it and its count in training."""
-    out = np.empty(len(tokens.hashes))
-    contexts, place = tokens.contexts(), _places(model, tokens.hashes)
-    for low in range(0, len(out), BATCH_TOKENS):
-        part = slice(low, low + BATCH_TOKENS)
-        at = place[part]
-        _, class_log, frequent, _, word_log = _factors(model, [c[part] for c in contexts], at)
-        log = class_log[np.arange(len(at)), at // CLASS_WORDS].astype(float)
-        log[frequent] += word_log[np.arange(len(frequent)), at[frequent] % CLASS_WORDS]
-        rare = at == CLASSES * CLASS_WORDS
-        log[rare] += np.log((counts[part][rare] + 1) / (model.rare_tokens + model.rare_distinct + 1))
-        out[part] = log / np.log(10)
-    return out
-
-
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """For each row of weights, the errors of all tokens that use it; ``rows`` has a line a feature."""
-    columns = np.ascontiguousarray(errors.T, dtype=np.float64)
-    total = [sum(np.bincount(used, column, shape[0]) for used in rows) for column in columns]
-    return np.ascontiguousarray(np.array(total, np.float32).T)
-
-
-def train(model: Model, batches: Iterator[Tokens]) -> tuple[np.ndarray, int]:
-    """Adaptive gradient steps over all batches; the new weights as one vector, and the tokens seen."""
-    weights = [model.class_weights.copy(), model.word_weights.copy()]
-    model = replace(model, class_weights=weights[0], word_weights=weights[1])
-    squares = [np.full_like(w, 1.0) for w in weights]
-    seen = 0
-    for tokens in batches:
-        contexts, place = tokens.contexts(), _places(model, tokens.hashes)
-        for low in range(0, len(place), BATCH_TOKENS):
-            part = slice(low, low + BATCH_TOKENS)
-            at = place[part]
-            class_rows, class_log, frequent, word_rows, word_log = _factors(
-                model, [c[part] for c in contexts], at)
-            errors = np.exp(class_log), np.exp(word_log)
-            errors[0][np.arange(len(at)), at // CLASS_WORDS] -= 1
-            errors[1][np.arange(len(frequent)), at[frequent] % CLASS_WORDS] -= 1
-            for weight, square, rows, error in zip(weights, squares, (class_rows, word_rows), errors):
-                slope = _sum_by_row(rows, error, weight.shape)
-                square += slope * slope
-                weight -= RATE * slope / np.sqrt(square)
-            seen += len(at)
-    return np.concatenate([w.ravel() for w in weights]), seen
+            out[k - 1, k:] = np.where(self.position[k:] >= k, numbers[:-k], missing)
+        return out
+
+
+def contexts(back: np.ndarray) -> np.ndarray:
+    """The features of each token: hashes of what stands before it, and one that all share."""
+    one, two, three = (arrays.spread(x.astype(np.uint64) + arrays.SPREAD[k]) for k, x in enumerate(back))
+    return np.stack([one, arrays.spread(one * arrays.SPREAD[0] + two), two, three, np.zeros_like(one)])
+
+
+class Share:
+    """The weights for one share of the contexts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.weights = np.zeros((1 << ROW_BITS, WAYS), np.float32)
+        self.squares = np.ones_like(self.weights)
+
+    def _logs(self, features: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for at, place, outcome, bias in self.vocabulary.steps(ids):
+            rows = (arrays.spread(features[:, at] ^ place) >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+            values = bias + np.take(self.weights, rows[0], axis=0)
+            for others in rows[1:]:
+                values += np.take(self.weights, others, axis=0)
+            values -= values.max(axis=1, keepdims=True)
+            yield at, rows, outcome, values - np.log(np.exp(values).sum(axis=1, keepdims=True))
+
+    def train(self, features: np.ndarray, ids: np.ndarray) -> None:
+        """One adaptive gradient step for each step of the prediction."""
+        for _, rows, outcome, logs in self._logs(features, ids):
+            error = np.exp(logs)
+            error[np.arange(len(outcome)), outcome] -= 1
+            taken = np.zeros(1 << ROW_BITS, bool)
+            taken[rows] = True
+            used = np.flatnonzero(taken)
+            number = (np.cumsum(taken) - 1)[rows.ravel()]
+            slope = np.empty((len(used), WAYS), np.float32)
+            for way, column in enumerate(np.ascontiguousarray(error.T, np.float64)):
+                slope[:, way] = np.bincount(number, np.tile(column, len(rows)))
+            squares = np.take(self.squares, used, axis=0) + slope * slope
+            self.squares[used] = squares
+            self.weights[used] -= RATE * slope / np.sqrt(squares)
+
+    def chances(self, features: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The chance of each token, given its features."""
+        log = np.zeros(len(ids))
+        for at, _, outcome, logs in self._logs(features, ids):
+            log[at] += logs[np.arange(len(at)), outcome]
+        return (1 - PLAIN) * np.exp(log) + PLAIN * self.vocabulary.plain(ids)
 
 
 def _ask(buckets: int):
@@ -177,112 +188,125 @@ def _ask(buckets: int):
     return ask
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """Each block's tokens of one bucket with their counts in all texts, and the bucket's totals."""
-    lists = [arrays.unpacked(data) for data in table["tokens"].to_pylist()]
-    distinct, number = np.unique(np.concatenate(lists), return_inverse=True)
-    counts = np.bincount(number, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64))
-    counts = counts.astype(np.int64)
-    ends = np.cumsum([len(x) for x in lists])
-    answers = [part.tobytes() for part in np.split(counts[number], ends[:-1])]
-    most = np.argsort(-counts, kind="stable")[:CLASSES * CLASS_WORDS]
-    most = most[counts[most] > 0]
-    bucket = table["bucket"][0].as_py()
-    return pa.table({
-        "block": pa.array([*table["block"].to_pylist(), TOTALS], pa.int32()),
-        "bucket": pa.array([bucket] * (len(lists) + 1), pa.int32()),
-        "data": pa.array([*answers, np.column_stack(
-            (distinct[most].view(np.int64), counts[most])).tobytes()], pa.binary()),
-        "tokens": pa.array([0] * len(lists) + [int(counts.sum())], pa.int64()),
-        "distinct": pa.array([0] * len(lists) + [int((counts > 0).sum())], pa.int64())})
-
-
-def _untrained(totals: DataFrame) -> Model:
-    """A model that knows only how frequent words are."""
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
-                                             names=["word", "count"])
-
-    tokens, distinct = totals.agg(F.sum("tokens"), F.sum("distinct")).first()
-    best = (totals.select("data").mapInArrow(frequent, "word long, count long")
-            .orderBy(F.desc("count"), "word").limit(CLASSES * CLASS_WORDS).collect())
-    words = np.array([row["word"] for row in best] or [0], np.int64).view(np.uint64)
-    counts = np.zeros(CLASSES * CLASS_WORDS)
-    counts[:len(best)] = [row["count"] for row in best]
-    rare = (tokens or 0) - counts.sum()
-    order = np.argsort(words)
-    by_class = counts.reshape(CLASSES, CLASS_WORDS)
-    return Model(
-        words=words[order], place=order,
-        class_bias=np.log(np.append(by_class.sum(axis=1), rare) + 0.5).astype(np.float32),
-        word_bias=np.log(by_class + 1e-3).astype(np.float32),
-        class_weights=np.zeros((1 << CLASS_BITS, CLASSES + 1), np.float32),
-        word_weights=np.zeros((1 << WORD_BITS, CLASS_WORDS), np.float32),
-        tokens=tokens or 0, distinct=distinct or 0,
-        rare_tokens=int(rare), rare_distinct=(distinct or 0) - len(best))
-
-
-def _average(table: pa.Table) -> pa.Table:
-    """The mean of some tasks' weights, each counted by the tokens it has seen."""
-    seen = table["seen"].to_numpy()
-    total = sum(np.frombuffer(data, np.float32) * np.float64(n)
-                for data, n in zip(table["data"].to_pylist(), seen))
-    return pa.table({"task": table["task"][:1], "part": table["part"][:1], "seen": [int(seen.sum())],
-                     "data": [(total / seen.sum()).astype(np.float32).tobytes()]})
-
-
-def trained(texts: DataFrame, model: Model, rounds: int = ROUNDS) -> Model:
-    """The model after ``rounds`` rounds, each over another share of the texts (column ``text``)."""
-    context, schema = texts.sparkSession.sparkContext, "task int, part int, seen long, data binary"
-    for turn in range(rounds):
-        shared = context.broadcast(model)
-
-        def fit(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            weights, seen = train(shared.value, (Tokens(b.column(0)) for b in batches if b.num_rows))
-            if seen:
-                parts = np.array_split(weights, 16)
-                task = TaskContext.get().partitionId()
-                yield pa.RecordBatch.from_pydict({
-                    "task": pa.array([task] * 16, pa.int32()), "part": pa.array(range(16), pa.int32()),
-                    "seen": pa.array([seen] * 16, pa.int64()),
-                    "data": pa.array([part.tobytes() for part in parts], pa.binary())})
-
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn).select("text")
-        fitted = share.mapInArrow(fit, schema)
-        tasks = share.rdd.getNumPartitions()
-        while tasks > 0:
-            tasks //= FAN_IN
-            fitted = (fitted.withColumn("task", (F.col("task") / FAN_IN).cast("int"))
-                      .groupBy("part", "task").applyInArrow(_average, schema))
-        parts = fitted.orderBy("part").collect()  # the model itself: its size is fixed
-        if parts:
-            weights = np.frombuffer(b"".join(row["data"] for row in parts), np.float32)
-            size = model.class_weights.size
-            model = replace(
-                model, class_weights=weights[:size].reshape(model.class_weights.shape),
-                word_weights=weights[size:].reshape(model.word_weights.shape))
-    return model
-
-
-def _score(shared, buckets: int):
-    def score(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
-        model, texts = shared.value, texts.sort_by("row_key")
-        tokens = Tokens(texts["text"])
-        distinct, number = np.unique(tokens.hashes, return_inverse=True)
-        cuts, counts = arrays.bucket_cuts(distinct, buckets), np.zeros(len(distinct), np.int64)
+def _count(buckets: int):
+    def count(table: pa.Table) -> pa.Table:
+        """Counts and numbers of each block's tokens of one bucket, and the bucket's totals."""
+        lists = [arrays.unpacked(data) for data in table["tokens"].to_pylist()]
+        distinct, number = np.unique(np.concatenate(lists), return_inverse=True)
+        counts = np.bincount(number, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64))
+        counts = counts.astype(np.int64)
+        bucket, known = table["bucket"][0].as_py(), int((counts > 0).sum())
+        # Hashes deal words evenly to the buckets, so equal ranks are about equally frequent.
+        order = np.argsort(-counts, kind="stable")
+        ids = np.empty_like(counts)
+        ids[order] = np.arange(len(order)) * buckets + bucket
+        ids[counts == 0] = -1
+        both = np.stack([counts, ids])[:, number]
+        ends = np.cumsum([len(x) for x in lists])
+        answers = [part.tobytes() for part in np.split(both, ends[:-1], axis=1)]
+        sums = np.concatenate(([0], np.cumsum(counts[order])))[np.minimum(RANKS, len(order))]
+        return pa.table({
+            "block": pa.array([*table["block"].to_pylist(), TOTALS], pa.int32()),
+            "bucket": pa.array([bucket] * (len(lists) + 1), pa.int32()),
+            "data": pa.array([*answers, None], pa.binary()),
+            "distinct": pa.array([0] * len(lists) + [known], pa.int64()),
+            "sums": pa.array([None] * len(lists) + [sums.tolist()], pa.list_(pa.int64()))})
+    return count
+
+
+def _vocabulary(totals: DataFrame, buckets: int) -> Vocabulary:
+    """The buckets' totals put together."""
+    distinct, most = totals.agg(F.sum("distinct"), F.max("distinct")).first()
+    sums = dict(totals.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect())
+    tokens, unknown = max(sums.values(), default=0), (most or 0) * buckets
+    inner = [k for k in sorted(sums) if RANKS[k] * buckets < unknown]
+    return Vocabulary(
+        tokens, distinct or 0, unknown,
+        np.array([0, *RANKS[inner] * buckets, *[unknown] * (unknown > 0), unknown + 1]),
+        np.array([0, *[sums[k] for k in inner], *[tokens] * (unknown > 0), tokens + 1], float))
+
+
+class Numbered:
+    """A block's tokens with their counts and numbers, and the share that each one's context is in."""
+
+    def __init__(self, key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table,
+                 vocabulary: Vocabulary, shares: int):
+        self.texts = texts.sort_by("row_key")
+        self.tokens = Tokens(self.texts["text"])
+        distinct, number = np.unique(self.tokens.hashes, return_inverse=True)
+        cuts, both = arrays.bucket_cuts(distinct, shares), np.zeros((2, len(distinct)), np.int64)
         for bucket, data in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist()):
-            counts[cuts[bucket]:cuts[bucket + 1]] = np.frombuffer(data, np.int64)
-        base = np.log10((counts + 1) / (model.tokens + model.distinct + 1))[number]
-        counts = counts[number]
+            both[:, cuts[bucket]:cuts[bucket + 1]] = np.frombuffer(data, np.int64).reshape(2, -1)
+        self.counts, ids = both[:, number]
+        self.ids = np.where(ids < 0, vocabulary.unknown, ids)
+        self.back = self.tokens.back(self.ids, vocabulary.unknown + 1)
+        # A text's first word comes as often as there are ends of texts.
+        before = np.where(self.tokens.position > 0, np.roll(self.counts, 1),
+                          both[0, np.searchsorted(distinct, END)] if len(distinct) else 0)
+        turn = key[0].as_py() % (before // SHARE_TOKENS + 1)
+        mixed = arrays.spread((self.back[0] * SHARE_TOKENS + turn).astype(np.uint64))
+        share = (mixed % np.uint64(shares)).astype(np.int64)
+        self.order = np.argsort(share, kind="stable")
+        self.cuts = np.searchsorted(share[self.order], np.arange(shares + 1))
+
+
+def _send(shared, shares: int):
+    def send(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """The block's tokens and the three words before each, for every share."""
+        block = Numbered(key, texts, answers, shared.value, shares)
+        trains = ~block.texts["held_out"].to_numpy()[block.tokens.text]
+        sent = np.flatnonzero(np.diff(block.cuts))
+        parts = [block.order[block.cuts[s]:block.cuts[s + 1]] for s in sent]
+        # All lowest bytes first: the high ones are zero and vanish when Spark compresses them.
+        planes = np.vstack([block.ids, block.back])
+        return pa.table({
+            "share": pa.array(sent, pa.int32()),
+            "block": pa.array([key[0].as_py()] * len(sent), pa.int32()),
+            "ids": pa.array([np.ascontiguousarray(planes[:, part]).view(np.uint8).reshape(-1, 8).T
+                             .tobytes() for part in parts], pa.binary()),
+            "trains": pa.array([trains[part].tobytes() for part in parts], pa.binary())})
+    return send
+
+
+def _learn(shared):
+    def learn(table: pa.Table) -> pa.Table:
+        """Train one share's weights, and give every token its chance."""
+        table = table.sort_by("block")
+        trains = [np.frombuffer(data, bool) for data in table["trains"].to_pylist()]
+        ids, *back = np.concatenate([
+            np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64)
+            .reshape(4, -1) for data in table["ids"].to_pylist()], axis=1)
+        features, share = contexts(np.array(back)), Share(shared.value)
+        used = np.random.default_rng(0).permutation(np.flatnonzero(np.concatenate(trains)))
+        size = min(BATCH_TOKENS, max(256, len(used) // 64))
+        for low in range(0, len(used), size):
+            part = used[low:low + size]
+            share.train(features[:, part], ids[part])
+        chances = [share.chances(features[:, low:low + BATCH_TOKENS], ids[low:low + BATCH_TOKENS])
+                   for low in range(0, len(ids), BATCH_TOKENS)]
+        logs = np.log10(np.concatenate(chances)).astype(np.float32)
+        ends = np.cumsum([len(x) for x in trains])
+        return pa.table({
+            "block": table["block"], "share": table["share"],
+            "logs": pa.array([x.tobytes() for x in np.split(logs, ends[:-1])], pa.binary())})
+    return learn
+
+
+def _score(shared, shares: int):
+    def score(key: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
+        vocabulary, learned = shared.value, answers.filter(answers["logs"].is_valid())
+        block = Numbered(key, texts, answers.filter(answers["data"].is_valid()), vocabulary, shares)
+        tokens, texts, logs = block.tokens, block.texts, np.zeros(len(block.ids))
+        for share, data in zip(learned["bucket"].to_pylist(), learned["logs"].to_pylist()):
+            logs[block.order[block.cuts[share]:block.cuts[share + 1]]] = np.frombuffer(data, np.float32)
+        base = np.log10((block.counts + 1) / (vocabulary.tokens + vocabulary.distinct + 1))
         total = lambda values: np.bincount(tokens.text, values, len(texts))
         return pa.table({
             "row": texts["row"], "held_out": texts["held_out"],
             "n_tokens": pa.array(tokens.count, pa.int64()),
-            "n_known": pa.array(total(counts > 0).astype(np.int64)),
-            "train_tokens": pa.array([model.tokens] * len(texts), pa.int64()),
-            "base_score": total(base), "score": total(log_chances(model, tokens, counts))})
+            "n_known": pa.array(total(block.counts > 0).astype(np.int64)),
+            "train_tokens": pa.array([vocabulary.tokens] * len(texts), pa.int64()),
+            "base_score": total(base), "score": total(logs)})
     return score
 
 
@@ -303,13 +327,20 @@ def score_texts(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK
     asked = placed.select("row_key", "text", "held_out", "block").groupBy("block").applyInArrow(
         _ask(blocks), "bucket int, block int, tokens binary, counts binary")
     asked.groupBy("bucket").applyInArrow(
-        _count, "block int, bucket int, data binary, tokens long, distinct long").write.parquet(path)
+        _count(blocks), "block int, bucket int, data binary, distinct long, sums array<long>"
+    ).write.parquet(path)
     answers = documents.sparkSession.read.parquet(path)
-    model = trained(placed.where("NOT held_out"), _untrained(answers.where(F.col("block") == TOTALS)))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return placed.groupBy("block").cogroup(
-        answers.where(F.col("block") != TOTALS).select("block", "bucket", "data").groupBy("block")
-    ).applyInArrow(
+    shared = documents.sparkSession.sparkContext.broadcast(
+        _vocabulary(answers.where(F.col("block") == TOTALS), blocks))
+    numbers = answers.where(F.col("block") != TOTALS).select("block", "bucket", "data")
+    learned = placed.select("row_key", "text", "held_out", "block").groupBy("block").cogroup(
+        numbers.groupBy("block")
+    ).applyInArrow(_send(shared, blocks), "share int, block int, ids binary, trains binary").groupBy(
+        "share").applyInArrow(_learn(shared), "block int, share int, logs binary")
+    known = numbers.withColumn("logs", F.lit(None).cast("binary")).unionByName(
+        learned.select("block", F.col("share").alias("bucket"), F.lit(None).cast("binary").alias("data"),
+                       "logs"))
+    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _score(shared, blocks), row_and(
             rows, "held_out boolean, n_tokens long, n_known long, train_tokens long, "
             "base_score double, score double"))

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from dataclasses import replace
 from math import log10
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from laborstat.llm import language_model
-from laborstat.llm.language_model import Model, Tokens, log_chances, score_texts
+from laborstat.llm.language_model import Share, Vocabulary, contexts, score_texts
 from tests.llm.builders import documents, prose
 
 
@@ -51,24 +48,27 @@ def test_learns_what_follows_what(spark):
     assert score > 0.6 * base  # both are negative
 
 
-def test_chances_sum_to_one():
+@pytest.mark.parametrize("known", [1, 5, 40, 3000])
+def test_chances_sum_to_one(known):
     rng = np.random.default_rng(0)
-    tokens = Tokens(pa.array(["a b c d e f g"]))
-    hashes = tokens.hashes[:5]
-    order = np.argsort(hashes)
-    weights = lambda bits, width: rng.normal(size=(1 << bits, width)).astype(np.float32)
-    bias = np.full((32, 32), -np.inf, np.float32)
-    bias[1:] = -50
-    bias[0, :5] = 0
-    classes = np.full(33, -np.inf, np.float32)
-    classes[[0, 32]] = 0.3, 1.2
-    model = Model(hashes[order], order, classes, bias, weights(language_model.CLASS_BITS, 33),
-                  weights(language_model.WORD_BITS, 32), 100, 7, rare_tokens=9, rare_distinct=2)
-    # After "a": five frequent words, two rare ones met 4 and 5 times, and any unknown word.
-    total = 0.0
-    for word, count in [*zip("abcde", [9] * 5), ("f", 4), ("g", 5), ("new", 0)]:
-        total += 10 ** log_chances(model, Tokens(pa.array([f"a {word}"])), np.array([9, count, 9]))[1]
-    assert total == pytest.approx(1, abs=1e-5)
+    ids = np.array([0, *np.unique(np.geomspace(1, known, 9).astype(int)), known + 1])
+    vocabulary = Vocabulary(99, known, known, ids, np.append(np.linspace(0, 99, len(ids) - 1), 100))
+    share = Share(vocabulary)
+    share.weights = rng.normal(size=share.weights.shape).astype(np.float32)
+    # Every known word, and the number of all unknown ones, after the same three words.
+    every = np.arange(known + 1)
+    features = contexts(np.repeat([[3], [1], [2]], len(every), axis=1))
+    assert share.chances(features, every).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_tells_rare_words_apart(spark):
+    # 2,000 names, each always followed by its own number: no word is among the most frequent ones.
+    rng = random.Random(3)
+    pairs = [f"name{i} number{i}" for i in range(2000)]
+    texts = [(i, " ".join(rng.choice(pairs) for _ in range(100))) for i in range(1500)]
+    got = score_texts(documents(spark, texts), F.col("doc_id") % 5 == 0, 1 << 19)
+    score, base = got.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.8 * base  # both are negative; by their counts alone it is the same
 
 
 def test_odd_tables(spark):
