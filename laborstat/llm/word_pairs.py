@@ -1,9 +1,8 @@
 """Encode and decode texts with a byte-pair vocabulary, each distinct word once.
 
 White space parts words, and no piece spans it.  Texts lie in blocks.  A block
-sends its distinct words, once each, to the bucket that their hash names; the
-bucket encodes each distinct word of the whole corpus once and answers every
-block that asked.  The ids then take the places of the words, and a lookup by
+sends its distinct words, once each, to buckets; a bucket encodes each distinct
+word of the whole corpus once and answers every block that asked.  The ids then take the places of the words, and a lookup by
 id turns them back into pieces.
 
 There are as many buckets at every size of the corpus, so what is sent grows
@@ -35,6 +34,8 @@ BLOCK_BYTES = 32 << 20
 BUCKETS = 1024
 # Words whose ids a bucket keeps at hand; beyond that it starts afresh.
 KEPT_WORDS = 1_000_000
+# Texts whose ids and pieces are made at a time.
+TEXTS_AT_ONCE = 1000
 
 
 class Vocabulary:
@@ -51,7 +52,7 @@ class Vocabulary:
         self._word_end = parsed["model"]["end_of_word_suffix"] or ""
         self._special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._apart = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
-        self._pieces = {i: piece for piece, i in (self._numbers | self._special).items()}
+        self._pieces = {i: piece.encode() for piece, i in (self._numbers | self._special).items()}
         self._merged = lru_cache(1 << 16)(self._merge)
         self.known: dict[bytes, bytes] = {}
 
@@ -95,9 +96,9 @@ class Vocabulary:
                 self.known[word] = self.encode(word)
         return [self.known[word] for word in words]
 
-    def decode(self, ids: bytes) -> str:
+    def decode(self, ids: bytes) -> bytes:
         """The pieces of a text's ids, with a space between them."""
-        return " ".join(map(self._pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return b" ".join(map(self._pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(1)
@@ -107,13 +108,16 @@ def _vocabulary(definition: str) -> Vocabulary:
 
 
 def _filed(texts: Iterable[bytes]) -> list[list[bytes]]:
-    """The distinct words of texts, in a fixed order, under their buckets."""
+    """The distinct words of texts, in a fixed order, under their buckets.
+
+    Words with the same first half share a bucket, so that its lists compress well.
+    """
     words: set[bytes] = set()
     for text in texts:
         words.update(text.split())
     filed: list[list[bytes]] = [[] for _ in range(BUCKETS)]
     for word in sorted(words):
-        filed[zlib.crc32(word) % BUCKETS].append(word)
+        filed[zlib.crc32(word[:len(word) // 2]) % BUCKETS].append(word)
     return filed
 
 
@@ -153,9 +157,14 @@ def _place(shared):
             ends = 4 * len(words) + np.cumsum(np.frombuffer(data, "<u4", len(words)))
             cuts = [4 * len(words), *ends.tolist()]
             ids.update(zip(words, map(data.__getitem__, map(slice, cuts[:-1], cuts[1:]))))
-        coded = [b"".join(map(ids.__getitem__, text.split())) for text in raw]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(coded, pa.binary()),
-                         "decoded": pa.array(map(vocabulary.decode, coded), pa.string())})
+        del filed
+        parts = []
+        for low in range(0, len(raw), TEXTS_AT_ONCE):
+            coded = [b"".join(map(ids.__getitem__, text.split())) for text in raw[low:low + TEXTS_AT_ONCE]]
+            parts.append(pa.table({
+                "doc_id": texts["doc_id"][low:low + TEXTS_AT_ONCE], "ids": pa.array(coded, pa.binary()),
+                "decoded": pa.array([vocabulary.decode(x) for x in coded], pa.string())}))
+        return pa.concat_tables(parts)
     return place
 
 
