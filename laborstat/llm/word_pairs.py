@@ -54,7 +54,6 @@ class Vocabulary:
         self._apart = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
         self._pieces = {i: piece.encode() for piece, i in (self._numbers | self._special).items()}
         self._merged = lru_cache(1 << 16)(self._merge)
-        self.known: dict[bytes, bytes] = {}
 
     def _merge(self, part: str) -> list[int]:
         """Join neighbours, the best-ranked pair first and the leftmost of equals, until none is left."""
@@ -87,20 +86,28 @@ class Vocabulary:
                     ids += self._merged(part)
         return np.array(ids, "<u4").tobytes()
 
-    def encode_all(self, words: list[bytes]) -> list[bytes]:
-        """The ids of several words; a word met before is not encoded again."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.encode(word)
-        return [self.known[word] for word in words]
-
     def decode(self, ids: bytes) -> bytes:
         """The pieces of a text's ids, with a space between them."""
         return b" ".join(map(self._pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+class KnownWords:
+    """The ids of a bucket's words, so that each is encoded once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.ids: dict[bytes, bytes] = {}
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
+        if len(self.ids) > KEPT_WORDS:
+            self.ids.clear()
+        for word in words:
+            if word not in self.ids:
+                self.ids[word] = self.vocabulary.encode(word)
+        return [self.ids[word] for word in words]
+
+
 @lru_cache(1)
 def _vocabulary(definition: str) -> Vocabulary:
     """One vocabulary for all groups that a worker process gets."""
@@ -134,11 +141,11 @@ def _ask(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Itera
 def _answer(shared):
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each list of words, how long their ids are and the ids."""
-        vocabulary = _vocabulary(shared.value)
+        known = KnownWords(_vocabulary(shared.value))
         for batch in batches:
             answers = []
             for words in batch["words"].to_pylist():
-                ids = vocabulary.encode_all(zlib.decompress(words).split(b"\n"))
+                ids = known.encode(zlib.decompress(words).split(b"\n"))
                 lengths = np.fromiter(map(len, ids), "<u4", len(ids)).tobytes()
                 answers.append(zlib.compress(lengths + b"".join(ids), 1))
             yield pa.RecordBatch.from_pydict({

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from laborstat.llm import word_pairs
-from laborstat.llm.word_pairs import Vocabulary, encode_and_decode, read_tokenizer
+from laborstat.llm.word_pairs import KnownWords, Vocabulary, encode_and_decode, read_tokenizer
 from tests.llm.builders import documents, prose
 
 ODD = ["", " ", "  a  b ", "ﬁ ①  ½ A b", "a\tb\nc\r\n\x00x\x0b\x0cy\x1cz\x85q\xa0r", "é ́x ΣΑΣ İ",
@@ -43,14 +43,15 @@ def test_equals_library(spark, library, block_bytes):
         assert got[i] == expected(library, text), text[:50]
 
 
-def test_words_are_encoded_once_while_kept(library, monkeypatch):
+def test_words_are_encoded_once_while_kept(monkeypatch):
     vocabulary, words = Vocabulary(read_tokenizer()), b"one two one three two".split()
     encoded, encode = [], vocabulary.encode
     monkeypatch.setattr(vocabulary, "encode", lambda word: encoded.append(word) or encode(word))
-    ids = vocabulary.encode_all(words) + vocabulary.encode_all(words)
+    known = KnownWords(vocabulary)
+    ids = known.encode(words) + known.encode(words)
     assert encoded == [b"one", b"two", b"three"]
     monkeypatch.setattr(word_pairs, "KEPT_WORDS", 1)
-    assert vocabulary.encode_all(words) * 2 == ids
+    assert known.encode(words) * 2 == ids
 
 
 def test_rows(spark):
