@@ -2,8 +2,8 @@
 
 White space parts words, and no piece spans it.  Texts lie in blocks.  A block
 sends its distinct words, once each, to buckets; a bucket encodes each distinct
-word of the whole corpus once and answers every block that asked.  The ids then take the places of the words, and a lookup by
-id turns them back into pieces.
+word of the whole corpus once and answers every block that asked.  The ids then
+take the places of the words, and a lookup by id turns them back into pieces.
 
 There are as many buckets at every size of the corpus, so what is sent grows
 with the number of blocks, not with its square.
@@ -30,7 +30,7 @@ from laborstat.llm.corpus import block_count
 from laborstat.sources import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 BUCKETS = 1024
 # Words whose ids a bucket keeps at hand; beyond that it starts afresh.
 KEPT_WORDS = 1_000_000
