@@ -17,10 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from laborstat.plans import (
+    adjustment,
+    breadth,
     coverage,
     fields,
+    history,
     industries,
     loading,
+    publishing,
     quality,
     ratios,
     reconcile,
@@ -30,10 +34,11 @@ from laborstat.plans import (
     upkeep,
 )
 from laborstat.session import build_session
+from laborstat.streaming import alerts
 from laborstat.streaming import jobs as streams
 
 _MODULES = (coverage, reshape, summaries, ratios, reconcile, fields, quality, loading, industries,
-            review, upkeep, streams)
+            review, upkeep, history, adjustment, breadth, publishing, streams, alerts)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -202,24 +202,40 @@ SELECT w.industry_code, i.industry_name, seasonal, year, month, {', '.join(PANEL
 FROM wide w LEFT JOIN industries i ON i.industry_code = w.industry_code"""
 
 
-def industry_parents(industries: DataFrame) -> DataFrame:
+# Lines of the industry list that are searched in one task.
+RANGE_LINES = 10_000
+
+
+def industry_parents(industries: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
     """Each industry with the code of the one it is listed under, NULL at the top.
 
     The list is an outline: a line belongs to the nearest line above it that
     is indented less.  Every line is offered to all deeper levels, and each
-    level is searched by itself, so no task sorts the whole list.
+    level is searched within ranges of ``sort_sequence``.  Where a range holds
+    no such line above, the last one of the ranges before it counts.
     """
     levels = [row[0] for row in industries.select("display_level").distinct().collect()]
     own = F.col("display_level")
     deeper = F.filter(F.array(*map(F.lit, levels)), lambda level: level > own)
-    line = industries.select("industry_code", "industry_name", "sort_sequence", "display_level")
+    line = industries.select("industry_code", "industry_name", "sort_sequence", "display_level",
+                             F.floor(F.col("sort_sequence") / range_lines).alias("range"))
     offers = line.withColumn("level", F.explode(F.concat(F.array(own), deeper)))
     is_own = F.col("level") == own
-    above = (Window.partitionBy("level").orderBy("sort_sequence", "industry_code")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    parent = F.last(F.when(~is_own, F.col("industry_code")), ignorenulls=True).over(above)
-    return (offers.withColumn("parent_code", parent).where(is_own)
-            .select("industry_code", "industry_name", "parent_code"))
+    offered = F.when(~is_own, F.struct("sort_sequence", "industry_code"))
+    above = lambda *within: Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = F.max(offered).over(above("range", "level").orderBy("sort_sequence", "industry_code"))
+    before = (offers.groupBy("range", "level").agg(F.max(offered).alias("last"))
+              .select("range", "level", F.max("last").over(above("level").orderBy("range")).alias("before")))
+    return (offers.withColumn("nearest", in_range).where(is_own).join(before, ["range", "level"])
+            .select("industry_code", "industry_name",
+                    F.coalesce("nearest", "before")["industry_code"].alias("parent_code")))
+
+
+def lowest_industries(industries: DataFrame) -> DataFrame:
+    """Codes of the industries with none below them."""
+    outline = industry_parents(industries)
+    parents = outline.select(F.col("parent_code").alias("industry_code"))
+    return outline.select("industry_code").join(parents, "industry_code", "left_anti")
 
 
 def industry_rollup_check(observations: DataFrame, industries: DataFrame) -> DataFrame:

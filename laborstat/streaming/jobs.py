@@ -39,6 +39,7 @@ from laborstat.sources.flat_files import (
     line_outcomes,
     read_outcome,
 )
+from laborstat.streaming.changes import ChangeSets
 
 _GLOB_CHARS = "*?[{"
 
@@ -68,7 +69,7 @@ def read_parquet_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def _start(writer, processing_time: str | None) -> StreamingQuery:
+def start_stream(writer, processing_time: str | None) -> StreamingQuery:
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
     return writer.trigger(availableNow=True).start()
@@ -78,10 +79,16 @@ def _start(writer, processing_time: str | None) -> StreamingQuery:
 FILES_PER_BATCH = 1000
 
 
+def _largest_counts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("year", "series_id").agg(F.max("observations").alias("observations"))
+
+
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current count table from the ``epoch=<batch>`` change sets below ``output``."""
-    return (spark.read.parquet(output).groupBy("year", "series_id")
-            .agg(F.max("observations").alias("observations")))
+    """The current count table from the change sets below ``output``."""
+    counts = ChangeSets(spark, output, _largest_counts).current()
+    if counts is None:
+        return spark.createDataFrame([], "year int, series_id string, observations long")
+    return counts
 
 
 def observation_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -97,10 +104,8 @@ def observation_counts_stream(spark: SparkSession, source: str, output: str, che
     counts = (stream.groupBy("year", norm_key("series_id").alias("series_id"))
               .agg(F.count(F.lit(1)).alias("observations")))
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{output}/epoch={epoch_id}")
-
-    query = _start(counts.writeStream.outputMode("update").foreachBatch(write_epoch)
+    changes = ChangeSets(spark, output, _largest_counts)
+    query = start_stream(counts.writeStream.outputMode("update").foreachBatch(changes.append)
                    .option("checkpointLocation", checkpoint), processing_time)
     if processing_time:
         return query
@@ -114,7 +119,7 @@ def split_monthly_stream(spark: SparkSession, source: str, output: str, checkpoi
     """Append arriving monthly rows to the monthly table at ``output``; return the table."""
     rows = conform(split_monthly(read_parquet_stream(spark, source, max_files_per_trigger)),
                    SPLIT_SCHEMA)
-    query = _start(rows.writeStream.format("parquet").option("path", output)
+    query = start_stream(rows.writeStream.format("parquet").option("path", output)
                    .option("checkpointLocation", checkpoint), processing_time)
     if processing_time:
         return query
@@ -130,7 +135,7 @@ def load_flat_files_stream(spark: SparkSession, source: str, output: str, checkp
     Returns the observations; ``stream_quarantine`` gives the rejected lines.
     """
     lines = read_parquet_stream(spark, source, max_files_per_trigger)
-    query = _start(line_outcomes(classify_lines(lines)).writeStream.format("parquet")
+    query = start_stream(line_outcomes(classify_lines(lines)).writeStream.format("parquet")
                    .partitionBy("outcome").option("path", output)
                    .option("checkpointLocation", checkpoint), processing_time)
     if processing_time:

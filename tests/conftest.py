@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 from laborstat.session import build_session
 from laborstat.sources import TABLES, table_path
 
+# Places compared where sums of doubles may differ in the last digits of large numbers.
+PLACES = {"seasonal_adjustment": 6, "earnings_mix_effect": 6}
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""

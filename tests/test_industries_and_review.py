@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from decimal import Decimal as D
 
+import pytest
+
 from builders import OBS_DDL, T0, lookups, observations, series
 from laborstat.plans.industries import (
     employment_downturns,
@@ -81,8 +83,10 @@ def outline(spark):
         "industry_code bigint, industry_name string, display_level int, sort_sequence bigint")
 
 
-def test_parent_is_the_nearest_line_indented_less(spark):
-    got = {r["industry_code"]: r["parent_code"] for r in industry_parents(outline(spark)).collect()}
+@pytest.mark.parametrize("range_lines", [1, 2, 4, 10_000])
+def test_parent_is_the_nearest_line_indented_less(spark, range_lines):
+    got = {r["industry_code"]: r["parent_code"]
+           for r in industry_parents(outline(spark), range_lines).collect()}
     assert got == {0: None, 10000000: 0, 10100000: 10000000, 10200000: 10000000,
                    10210000: 10200000, 20000000: 0}
     assert industry_parents(outline(spark).limit(0)).count() == 0
