@@ -1,6 +1,7 @@
 """Reusable DataFrame steps shared by the plans."""
 
 from laborstat.operators.broadcast import broadcast_if_small, fits_broadcast
+from laborstat.operators.groups import spread_groups
 from laborstat.operators.labels import (
     LABEL_COLUMNS,
     distinct_series,
@@ -34,4 +35,5 @@ __all__ = [
     "MOMENT_COLUMNS", "merge_moments", "value_moments", "add_columns", "conform",
     "create_table", "fit_length", "insert_rows", "read_stored", "store_table", "latest_by_key",
     "merge_latest", "current_months", "current_value", "monthly_deliveries",
+    "spread_groups",
 ]

@@ -20,6 +20,7 @@ from laborstat.operators import (
     current_value,
     monthly_deliveries,
     normalized_observations,
+    spread_groups,
 )
 from laborstat.plans.common import MONTHS_CTE, OBS_CTE, load_observations
 
@@ -128,7 +129,7 @@ def annual_benchmarking(observations: DataFrame) -> DataFrame:
               .groupBy(F.expr("substring(series_id, 4)").alias("rest"), "year",
                        F.coalesce(month_number("period"), F.lit(13)).alias("month"))
               .agg(current_value().alias("value")).where(F.col("value") > 0))
-    ratios = months.groupBy("rest").applyInArrow(
+    ratios = spread_groups(months, "rest").groupBy("rest").applyInArrow(
         _benchmark, "rest string, year int, month int, value decimal(18,3), ratio double")
     return ratios.select(F.concat(F.lit(ADJUSTED), "rest").alias("series_id"), "year", "month",
                          F.col("value").alias("original"), "ratio",
@@ -196,7 +197,7 @@ def structural_breaks(observations: DataFrame) -> DataFrame:
     begins where the residuals it saves outweigh its cost.
     """
     months = current_months(observations, f"^{ADJUSTED}").where(F.col("value") > 0)
-    return months.select("series_id", "month_index", "value").groupBy("series_id").applyInArrow(
+    return spread_groups(months.select("series_id", "month_index", "value"), "series_id").groupBy("series_id").applyInArrow(
         _phases, "series_id string, first_month int, last_month int, months long, growth double")
 
 
