@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm.corpus import keyed, unkeyed, where_measured
+from laborstat.operators import broadcast_if_small
 from laborstat.sources import read_table
 
 SHINGLE_WORDS = 5
@@ -47,13 +48,12 @@ def words(text: Column) -> Column:
     return F.array_remove(parts, "")
 
 
-def _shingles(of: str, kind: str) -> Column:
-    """Distinct shingles of the array column ``words``: as ``hash`` or as ``text``."""
+def _shingles(of: str, kind: str, size: int = SHINGLE_WORDS) -> Column:
+    """Distinct runs of ``size`` words of the array column ``of``: as ``hash`` or as ``text``."""
     each = {"hash": "xxhash64({})", "text": "concat_ws(' ', {})"}[kind].format(
-        ", ".join(f"{of}[i + {k}]" for k in range(SHINGLE_WORDS)))
+        ", ".join(f"{of}[i + {k}]" for k in range(size)))
     return F.array_distinct(F.expr(
-        f"IF(size({of}) < {SHINGLE_WORDS}, array(), "
-        f"transform(sequence(0, size({of}) - {SHINGLE_WORDS}), i -> {each}))"))
+        f"IF(size({of}) < {size}, array(), transform(sequence(0, size({of}) - {size}), i -> {each}))"))
 
 
 def _signatures(items: DataFrame, containment: float) -> DataFrame:
@@ -69,13 +69,27 @@ def _signatures(items: DataFrame, containment: float) -> DataFrame:
             .select("item", "hits", F.explode(F.expr("slice(sort_array(hashes), 1, minima)")).alias("hash")))
 
 
+def _short_items(rows: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Items with fewer words than a shingle, found where a document has all their words in a row."""
+    short = items.where(F.size("w").between(1, SHINGLE_WORDS - 1)).select(
+        "item_id", F.size("w").alias("size"), F.concat_ws(" ", "w").alias("run"))
+    sizes = [size for size, in short.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    runs = F.concat(*[_shingles("w", "text", size) for size in sizes])
+    return (rows.select("row_key", words(F.col("text")).alias("w")).select("row_key", F.explode(runs).alias("run"))
+            .join(broadcast_if_small(short), "run")
+            .select("row_key", "item_id", F.lit(1).alias("n_shingles"), F.lit(1).alias("n_found"),
+                    F.lit(1.0).alias("containment")))
+
+
 def find_items(rows: DataFrame, benchmark: DataFrame,
                containment: float = CONTAINMENT) -> DataFrame:
     """(row_key, item_id, n_shingles, n_found, containment) of every item found in a document.
 
     ``rows`` has ``row_key`` and ``text``.  Case, punctuation and white space
-    do not matter.  Items with fewer words than a shingle, null and empty ones
-    are never found; equal items are each found.
+    do not matter.  An item with fewer words than a shingle is one shingle.
+    Null and empty items are never found; equal items are each found.
     """
     items = keyed(benchmark, "item_id").select(
         F.col("row_key").alias("item"), F.col("row.item_id").alias("item_id"), words(F.col("text")).alias("w"))
@@ -94,7 +108,9 @@ def find_items(rows: DataFrame, benchmark: DataFrame,
                .withColumn("w", words(F.col("text"))).withColumn("shingles", _shingles("w", "text"))
                .select("row_key", "item_id", F.size("wanted").alias("n_shingles"), shared.alias("n_found"))
                .withColumn("containment", F.col("n_found") / F.col("n_shingles")))
-    return where_measured(checked, F.col("n_found") >= F.ceil(F.col("n_shingles") * containment))
+    found = where_measured(checked, F.col("n_found") >= F.ceil(F.col("n_shingles") * containment))
+    short = _short_items(rows, items)
+    return found if short is None else found.unionByName(short)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

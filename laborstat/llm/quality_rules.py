@@ -54,17 +54,14 @@ def _passes(rules: tuple[Rule, ...]) -> Column:
 def _repeated_words() -> tuple[Column, Column, Column]:
     """How many words lie in a window of three words found twice or more in the text.
 
-    Three steps: the numbered windows, the repeated ones, and their words.  A window is one number: its hash, with the window's position in place of
-    the lowest bits.  Sorted, equal windows are neighbours that differ only in
-    those bits.  A text of n words leaves 64 - log2(n) bits to the hash.
+    Three steps: the numbered windows, the repeated ones, and their words.
+    Sorted by their hashes, equal windows are neighbours.
     """
-    numbers = F.expr("""sort_array(transform(sequence(0, n_words - 3), i ->
-        (xxhash64(words[i], words[i + 1], words[i + 2]) & ~low) | i))""")
+    numbers = F.expr("""sort_array(transform(sequence(0, CAST(n_words AS INT) - 3), i ->
+        struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place)))""")
     repeated = F.expr("""filter(windows, (w, i) ->
-        (i > 0 AND (w ^ windows[i - 1]) BETWEEN 0 AND low)
-        OR (i < n_words - 3 AND (w ^ windows[i + 1]) BETWEEN 0 AND low))""")
-    covered = F.expr("""size(array_distinct(flatten(transform(repeated, w ->
-        array(w & low, (w & low) + 1, (w & low) + 2)))))""")
+        (i > 0 AND w.hash = windows[i - 1].hash) OR (i < n_words - 3 AND w.hash = windows[i + 1].hash)).place""")
+    covered = F.expr("""size(array_distinct(flatten(transform(repeated, i -> array(i, i + 1, i + 2)))))""")
     return numbers, repeated, covered
 
 
@@ -82,7 +79,6 @@ def measured(documents: DataFrame) -> DataFrame:
                     .otherwise(F.split(bare, r"[\x20\x09-\x0D]+")))
         .withColumn("lines", lines)
         .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("low", F.expr("shiftleft(1L, length(bin(n_words))) - 1"))
         .withColumn("windows", F.when(F.col("n_words") > 2, numbers))
         .withColumn("repeated", repeated)
         .select(

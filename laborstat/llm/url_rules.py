@@ -9,15 +9,19 @@ address is only held against rules that could match it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborstat.session import work_path
 from laborstat.sources import read_table
 
 BAD = "(bad)"
 MIN_SUPPORT = 0.002
+# Labelled pages that a rule needs at any size of the table.
+MIN_PAGES = 10
 MIN_CONFIDENCE = 0.8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -64,18 +68,51 @@ def parts() -> Column:
         F.array(F.lit("host "), F.lit("path ")))
 
 
+def _bundles(posted: DataFrame, least: int) -> DataFrame:
+    """Parts that occur on the same pages, under the first of them as their common ``item``.
+
+    ``posted`` has a row for each ``page`` and ``part``.  Two sets of pages are
+    taken as equal if their sizes and the sums of two hashes of their pages are.
+    A long address whose parts only occur together so counts as one item, where
+    FP-growth would try every combination of them.
+    """
+    total = lambda seed: F.sum(F.xxhash64("page", F.lit(seed)).cast("decimal(20,0)"))
+    pages = posted.groupBy("part").agg(F.count(F.lit(1)).alias("pages"), total(1).alias("one"), total(2).alias("two"))
+    return (pages.where(F.col("pages") >= least).groupBy("pages", "one", "two")
+            .agg(F.sort_array(F.collect_list("part")).alias("bundle"))
+            .select(F.col("bundle")[0].alias("item"), "bundle"))
+
+
 def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
-                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+                min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``parts`` and ``confidence`` of the rules that tell bad addresses.
 
-    ``labelled`` has ``parts`` and ``bad`` (boolean; null rows do not count).
-    A rule that a shorter one makes superfluous is dropped.
+    ``labelled`` has ``parts`` and ``bad`` (boolean; null rows do not count).  A
+    rule holds for at least ``min_pages`` bad pages and the share
+    ``min_support`` of all labelled ones.  Of parts that always occur together
+    it names all.  A rule that a shorter one makes superfluous is dropped.
     """
-    baskets = labelled.where("bad IS NOT NULL").select(
-        F.when(F.col("bad"), F.array_append("parts", F.lit(BAD))).otherwise(F.col("parts")).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.where(F.array_contains("consequent", BAD))
-             .select(F.sort_array("antecedent").alias("parts"), "confidence"))
+    spark, folder = labelled.sparkSession, work_path(labelled.sparkSession, "url-rules")
+    (labelled.where("bad IS NOT NULL").select(F.monotonically_increasing_id().alias("page"), "parts", "bad")
+     .write.parquet(f"{folder}/labelled"))
+    pages = spark.read.parquet(f"{folder}/labelled")
+    number = pages.count()
+    least = max(min_pages, ceil(min_support * number))
+    posted = pages.select("page", "bad", F.explode("parts").alias("part"))
+    _bundles(posted, least).write.parquet(f"{folder}/bundles")
+    bundles = spark.read.parquet(f"{folder}/bundles")
+    found = F.collect_list("item")
+    # Pages without a frequent part take no part in rules; they only count for the support.
+    baskets = (posted.join(bundles.select("item"), F.col("part") == F.col("item")).groupBy("page", "bad")
+               .agg(found.alias("items"))
+               .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
+    size = max(baskets.count(), least)
+    model = FPGrowth(minSupport=(least - 0.5) / size, minConfidence=min_confidence).fit(baskets)
+    named = (model.associationRules.where(F.array_contains("consequent", BAD))
+             .select("antecedent", "confidence", F.explode("antecedent").alias("item")).join(bundles, "item"))
+    rules = named.groupBy("antecedent").agg(
+        F.sort_array(F.flatten(F.collect_list("bundle"))).alias("parts"), F.first("confidence").alias("confidence"))
+    rules = rules.select("parts", "confidence")
     # A longer rule is filed under each of its parts to meet the shorter ones within it.
     shorter = rules.select(F.col("parts").alias("fewer"), F.element_at("parts", 1).alias("part"))
     longer = rules.select("parts", F.explode("parts").alias("part"))

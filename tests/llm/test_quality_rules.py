@@ -27,6 +27,13 @@ def test_measures(spark):
     assert [measures[i] for i in range(len(texts))] == [plain(text) for text in texts]
 
 
+def test_long_text_of_different_words_repeats_nothing(spark):
+    # Short hashes of so many windows would meet by chance.
+    long = spark.range(1).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(1, 4000000), i -> hex(i)), ' ') AS text")
+    assert [(r.n_words, r.n_repeat_words) for r in judge(long).collect()] == [(4_000_000, 0)]
+
+
 def test_verdicts(spark):
     good = "the " + " the ".join(prose(5, 80).split())
     rows = documents(spark, [(1, good), (1, good), (None, good), (2, prose(6, 80)), (3, good + " #$%" * 30),

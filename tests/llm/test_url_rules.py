@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from laborstat.llm.url_rules import judge_urls
+import random
+from itertools import combinations
+
+from laborstat.llm.url_rules import judge_urls, mined_rules
 
 # Addresses made up for the tests: their hosts are reserved names.
 CASES = {
@@ -44,3 +47,34 @@ def test_mined_rules_need_the_whole_combination(spark):
     verdicts = [(r.host, r.path.split("/")[1], r.verdict) for r in got.collect()]
     assert len(verdicts) == 402
     assert all((v == "block") == (h.startswith("shop") and p == "win") for h, p, v in verdicts)
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(spark):
+    rng = random.Random(6)
+    pages = []
+    for _ in range(200):
+        parts = [p for p in "abcdef" if rng.random() < 0.4]
+        parts += ["f-twin"] * ("f" in parts)  # always beside f
+        pages.append((parts, rng.random() < (0.95 if {"a", "b"} <= {*parts} or "f" in parts else 0.2)))
+    rows = spark.createDataFrame([*pages, (["a"], None)], "parts array<string>, bad boolean")
+    names, rules = sorted({p for parts, _ in pages for p in parts}), {}
+    for size in range(1, len(names) + 1):
+        for rule in combinations(names, size):
+            if ("f" in rule) != ("f-twin" in rule):
+                continue  # parts that always occur together are named together
+            held = [bad for parts, bad in pages if {*rule} <= {*parts}]
+            shorter = any({*other} < {*rule} for other in rules)
+            if sum(held) >= 15 and sum(held) >= 0.8 * len(held) and not shorter:
+                rules[rule] = sum(held) / len(held)
+    got = mined_rules(rows, min_support=0.01, min_pages=15).collect()
+    assert len(rules) > 1
+    assert {tuple(r.parts): round(r.confidence, 9) for r in got} == {k: round(v, 9) for k, v in rules.items()}
+
+
+def test_long_addresses_do_not_multiply(spark):
+    long = "http://deep.example.org/" + "/".join(f"s{i}" for i in range(200))
+    rows = [(i, f"{long}/{i}" if i % 50 == 0 else f"http://b{i % 9}.example.org/x") for i in range(2000)]
+    rows.append((5000, "http://once.example.org/" + "/".join(f"t{i}" for i in range(200))))
+    labels = spark.createDataFrame([(i, i % 50 == 0 or i == 5000) for i, _ in rows], "page_id long, bad boolean")
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), labels).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i in range(0, 2000, 50)}
