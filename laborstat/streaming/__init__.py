@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: running counts, monthly routing, delivered-file loading."""
+"""Structured Streaming jobs: running counts, monthly routing, delivered-file loading, alerts."""
 
 from laborstat.streaming.jobs import (
     current_counts,
