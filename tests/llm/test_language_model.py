@@ -55,9 +55,9 @@ def test_chances_sum_to_one(known):
     vocabulary = Vocabulary(99, known, known, ids, np.append(np.linspace(0, 99, len(ids) - 1), 100))
     share = Share(vocabulary)
     share.weights = rng.normal(size=share.weights.shape).astype(np.float32)
-    # Every known word, and the number of all unknown ones, after the same three words.
+    # Every known word, and the number of all unknown ones, after the same two words.
     every = np.arange(known + 1)
-    features = contexts(np.repeat([[3], [1], [2]], len(every), axis=1))
+    features = contexts(np.repeat([[3], [1]], len(every), axis=1))
     assert share.chances(features, every).sum() == pytest.approx(1, abs=1e-4)
 
 
