@@ -24,6 +24,7 @@ from laborstat.plans import (
     history,
     industries,
     loading,
+    outline,
     publishing,
     quality,
     ratios,
@@ -38,7 +39,7 @@ from laborstat.streaming import alerts
 from laborstat.streaming import jobs as streams
 
 _MODULES = (coverage, reshape, summaries, ratios, reconcile, fields, quality, loading, industries,
-            review, upkeep, history, adjustment, breadth, publishing, streams, alerts)
+            review, upkeep, history, adjustment, breadth, publishing, outline, streams, alerts)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
