@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laborstat.plans import (
     adjustment,
     breadth,
+    coherence,
     coverage,
     fields,
     history,
@@ -39,7 +40,8 @@ from laborstat.streaming import alerts
 from laborstat.streaming import jobs as streams
 
 _MODULES = (coverage, reshape, summaries, ratios, reconcile, fields, quality, loading, industries,
-            review, upkeep, history, adjustment, breadth, publishing, outline, streams, alerts)
+            review, upkeep, history, adjustment, breadth, publishing, outline, coherence,
+            streams, alerts)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

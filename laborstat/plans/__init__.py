@@ -14,6 +14,7 @@ taking ``(spark, source_dir)`` that read a folder of delivered tables, and
 * ``loading``   - delivered data-file lines to typed observations.
 * ``industries`` - monthly employment by industry: report, panel, downturns, checks.
 * ``outline``   - the industry list as a tree, with all industries below each one.
+* ``coherence`` - employment forecasts that add up along the industry list.
 * ``review``    - suspect values, forecasts, a downloaded extract checked.
 * ``upkeep``    - a release applied to the current values, the catalogue repaired.
 """

@@ -86,8 +86,15 @@ OLDEST_WEIGHED = 100
 
 
 def series_forecast(observations: DataFrame, yearly_weight: float = YEARLY_WEIGHT) -> DataFrame:
+    """Forecast each series twelve months ahead from its current values; see ``forecast_months``."""
+    return forecast_months(current_months(observations), yearly_weight)
+
+
+def forecast_months(values: DataFrame, yearly_weight: float = YEARLY_WEIGHT) -> DataFrame:
     """Forecast each series twelve months ahead, and test the method on its last twelve months.
 
+    ``values`` has one row per series and month, as ``current_months`` returns them.
+
     The model is a level for each calendar month plus one common trend, fitted
     by least squares in which a value counts ``yearly_weight`` times as much as
     one a year younger.  The test forecasts are fitted on the values before the
@@ -95,7 +102,7 @@ def series_forecast(observations: DataFrame, yearly_weight: float = YEARLY_WEIGH
     all months.  Series with fewer than 60 values are left out.
     """
     whole = Window.partitionBy("series_id")
-    months = (current_months(observations)
+    months = (values
               .withColumns({"last": F.max("month_index").over(whole),
                             "n": F.count("value").over(whole)})
               .where(F.col("n") >= FORECAST_VALUES))
