@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laborstat.functions import text_length
+
 
 def fit_length(column: Column, name: str, length: int) -> Column:
     """``column`` checked against a declared text length (``VARCHAR(length)``).
@@ -26,7 +28,7 @@ def fit_length(column: Column, name: str, length: int) -> Column:
     """
     n = F.length(column)
     return (F.when(column.isNull() | (n <= length), column)
-            .when(F.length(F.rtrim(column)) <= length, F.substring(column, 1, length))
+            .when(text_length(column) <= length, F.substring(column, 1, length))
             .otherwise(F.raise_error(F.lit(f"{name} is longer than {length} characters"))))
 
 

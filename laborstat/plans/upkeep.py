@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 from laborstat.functions import norm_key, series_id_parts, year_month
-from laborstat.operators import latest_by_key, store_table
+from laborstat.operators import add_columns, latest_by_key, store_table
 from laborstat.plans.common import OBS_CTE, load_observations
 from laborstat.plans.industries import INDUSTRY_IDS
 from laborstat.plans.loading import LOAD_FLAT_FILES_SQL, run_load_flat_files
@@ -109,12 +109,10 @@ CATALOGUE_SCHEMA = StructType([
 def known_series(series: DataFrame, observations: DataFrame) -> DataFrame:
     """Every id that is catalogued or delivered, with its title and first and last month."""
     listed = series.select(norm_key("series_id").alias("series_id"), "series_title",
-                           F.lit(True).alias("catalogued"), F.lit(None).cast("int").alias("month"))
-    seen = observations.select(norm_key("series_id").alias("series_id"),
-                               F.lit(None).cast("string").alias("series_title"),
-                               F.lit(False).alias("catalogued"),
+                           F.lit(True).alias("catalogued"))
+    seen = observations.select(norm_key("series_id").alias("series_id"), F.lit(False).alias("catalogued"),
                                year_month("year", "period").alias("month"))
-    return listed.unionByName(seen).groupBy("series_id").agg(
+    return add_columns(listed, {"month": "int"}).unionByName(add_columns(seen, {"series_title": "string"})).groupBy("series_id").agg(
         F.min("series_title").alias("series_title"), F.max("catalogued").alias("catalogued"),
         F.min("month").alias("first_month"), F.max("month").alias("last_month"))
 
