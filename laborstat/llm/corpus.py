@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from laborstat.session import work_path
 
-# Text bytes that one task takes at a time; a longer text is a block of its own.
+# Text bytes that one task takes at a time, on average; a longer text makes its block larger.
 BLOCK_BYTES = 8 << 20
 WHITE_SPACE = " \t\n\x0b\f\r"
 

@@ -16,13 +16,14 @@ import codecs
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from laborstat.sources import read_table
 
@@ -206,13 +207,14 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
+def encode_and_decode(documents: DataFrame, model: bytes, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``ids`` (binary, 32 bits each, little-endian) and ``decoded`` of every text.
 
     One row per input row, repeated and null ids included.  A null text counts
-    as empty and has only the begin and end ids.  Other columns are ignored.
+    as empty and has only the begin and end ids.  The columns that ``keep`` names
+    follow, all others are ignored.
     """
-    rows = documents.select("doc_id", "text")
+    rows = documents.select("doc_id", "text", *keep)
     shared = documents.sparkSession.sparkContext.broadcast(model)  # one vocabulary, half a megabyte
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +225,12 @@ def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
                 ids = pieces.encode([text or "" for text in batch.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(ids, pa.binary()),
-                     pa.array([pieces.decode(x) for x in ids], pa.string())],
-                    names=["doc_id", "ids", "decoded"])
+                     pa.array([pieces.decode(x) for x in ids], pa.string()), *batch.columns[2:]],
+                    names=["doc_id", "ids", "decoded", *keep])
 
-    return rows.mapInArrow(
-        convert, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")
+    fields = rows.schema.fields
+    return rows.mapInArrow(convert, StructType(
+        [fields[0], *DataType.fromDDL("ids binary, decoded string").fields, *fields[2:]]))
 
 
 def run_sentence_pieces(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ that no total reads, so every batch counts once.  Nothing is ever rewritten.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -46,6 +47,11 @@ def count_tokens(documents: DataFrame, model: bytes, tokenizer: str) -> DataFram
         "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), "tokens")
 
 
+def tokenizer_version(model: bytes, name: str = MODEL_FILE) -> str:
+    """The model's name and a digest of its content, so that a changed model counts apart."""
+    return f"{name}@{hashlib.sha256(model).hexdigest()[:12]}"
+
+
 def signed(counts: DataFrame, sign: int = 1) -> DataFrame:
     """Counts as inserts (sign 1) or deletes (sign -1)."""
     return counts.select(*GROUP, F.lit(sign).cast("long").alias("docs"), (F.col("tokens") * sign).alias("tokens"))
@@ -85,5 +91,6 @@ def run_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commit all ``documents`` to a new store as its first batch, and read the totals."""
     store = work_path(spark, "token-totals")
     documents = read_table(spark, source_dir, "documents")
-    commit(store, "documents", signed(count_tokens(documents, read_model(), MODEL_FILE)))
+    model = read_model()
+    commit(store, "documents", signed(count_tokens(documents, model, tokenizer_version(model))))
     return totals(spark, store)

@@ -23,4 +23,16 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [(r.role, r.name) for r in samples[1, "ann"]] == [
         ("assistant", None), ("user", "bob"), ("user", "cat"), ("user", "unknown")]
     assert len(samples[None, "dan"]) == 2
+    assert len({r.tie for r in samples[None, "dan"]}) == 1
     assert rotate_perspectives(frame.limit(0)).collect() == []
+
+
+def test_turns_with_one_number_keep_their_order_in_every_sample(spark):
+    turns = [(1, 4, who, text) for who in ("ann", "bob", "cat") for text in ("one", "two", None)]
+    rows = rotate_perspectives(spark.createDataFrame(
+        turns, "conv_id long, turn long, role string, text string")).collect()
+    orders = set()
+    for speaker in ("ann", "bob", "cat"):
+        sample = sorted((r for r in rows if r.speaker == speaker), key=lambda r: (r.turn, r.tie))
+        orders.add(tuple((r.name or speaker, r.rendered.split("\n")[1]) for r in sample))
+    assert len(orders) == 1 and len(next(iter(orders))) == 9

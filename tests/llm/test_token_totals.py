@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from laborstat.llm.sentence_pieces import read_model
-from laborstat.llm.token_totals import commit, count_tokens, revised, signed, totals
+from laborstat.llm.token_totals import commit, count_tokens, revised, signed, tokenizer_version, totals
 from laborstat.session import work_path
 
 
@@ -27,6 +27,11 @@ def test_batches_count_once(spark):
     assert read() == {("a", "en", "v1"): (2, 2), ("b", "en", "v1"): (1, 0), ("c", "en", "v2"): (1, 3)}
 
 
+def test_a_changed_model_is_another_version():
+    versions = {tokenizer_version(model) for model in (b"one", b"two", b"one")}
+    assert len(versions) == 2
+
+
 def test_empty_batch(spark):
     store = work_path(spark, "totals")
     none = spark.createDataFrame([], "doc_id long, source string, lang string, text string")
