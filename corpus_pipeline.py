@@ -44,8 +44,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and the text that they decode to."""
-    return sentence_pieces.encode_and_decode(docs, sentence_pieces.read_model())
+    """Token ids of every text, and the text that they decode to, with its source and language."""
+    return sentence_pieces.encode_and_decode(docs, sentence_pieces.read_model(), keep=("source", "lang"))
 
 
 STAGES = [
