@@ -7,7 +7,7 @@ import re
 from builders import observations
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import history
+from laborstat.plans import history, quality
 
 
 def shuffles(df, column: str) -> int:
@@ -28,3 +28,7 @@ def test_few_series_narrow_the_rows_however_often_they_repeat(spark):
 
 def test_a_value_is_dealt_out_once_for_its_history(spark):
     assert shuffles(history.value_history(observations(spark, [("A", 2020, "M01", 1)])), "period") == 1
+
+
+def test_a_delivery_is_dealt_out_once_to_find_revisions(spark):
+    assert shuffles(quality.revisions_by_release(observations(spark, [("A", 2020, "M01", 1)])), "period") == 1
