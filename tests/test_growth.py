@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from builders import observations
@@ -32,3 +33,14 @@ def test_a_value_is_dealt_out_once_for_its_history(spark):
 
 def test_a_delivery_is_dealt_out_once_to_find_revisions(spark):
     assert shuffles(quality.revisions_by_release(observations(spark, [("A", 2020, "M01", 1)])), "period") == 1
+
+
+def test_the_release_calendar_compares_december_with_january_in_one_shuffle(spark):
+    # Made-up deliveries: A comes in December and January, B in December only, C from January.
+    dec, jan = dt.datetime(2020, 12, 10), dt.datetime(2021, 1, 10)
+    calendar = quality.release_calendar(observations(spark, [
+        ("A", 2020, "M11", 1, None, dec), ("B", 2020, "M11", 1, None, dec),
+        ("A", 2020, "M12", 1, None, jan), ("C", 2020, "M12", 1, None, jan)]))
+    assert shuffles(calendar, "series_id") == 1
+    assert {r["release_month"].month: (r["series"], r["new_series"], r["dropped_series"])
+            for r in calendar.collect()} == {12: (2, 2, 0), 1: (2, 1, 1)}
