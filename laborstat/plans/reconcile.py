@@ -228,11 +228,18 @@ SUPERSECTOR_RECONCILIATION_SQL = _code_reconciliation_sql(
 # --------------------------------------------------------------------------- catalogue checks
 
 def orphan_observation_series(observations: DataFrame, series: DataFrame) -> DataFrame:
-    """Observed ids missing from the catalogue, with row count and year range."""
-    per_id = (observations.groupBy(norm_key("series_id").alias("series_id"))
-              .agg(F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"),
-                   F.max("year").alias("last_year")))
-    return per_id.join(broadcast_if_small(_catalogue_ids(series)), "series_id", "left_anti")
+    """Observed ids missing from the catalogue, with row count and year range.
+
+    One aggregate sees the ids of both tables, so nothing is sorted or held
+    for a join, however long the catalogue is.
+    """
+    observed = observations.select(norm_key("series_id").alias("series_id"), "year", F.lit(False).alias("listed"))
+    listed = _catalogue_ids(series).where(F.col("series_id").isNotNull()).select(
+        "series_id", F.lit(None).cast("int").alias("year"), F.lit(True).alias("listed"))
+    return (observed.unionByName(listed).groupBy("series_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"),
+                 F.max("year").alias("last_year"), F.bool_or("listed").alias("listed"))
+            .where(~F.col("listed")).drop("listed"))
 
 
 def run_orphan_observation_series(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from builders import observations
+from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import history, quality
+from laborstat.plans import history, quality, reconcile
 
 
 def shuffles(df, column: str) -> int:
@@ -44,3 +44,11 @@ def test_the_release_calendar_compares_december_with_january_in_one_shuffle(spar
     assert shuffles(calendar, "series_id") == 1
     assert {r["release_month"].month: (r["series"], r["new_series"], r["dropped_series"])
             for r in calendar.collect()} == {12: (2, 2, 0), 1: (2, 1, 1)}
+
+
+def test_orphan_series_are_found_without_a_join(spark):
+    orphans = reconcile.orphan_observation_series(
+        observations(spark, [("A", 2019, "M01", 1), ("a ", 2020, None, 2), ("CES0000000001", 2020, "M01", 3)]),
+        series(spark, [("CES0000000001", "Total"), ("CES0000000002", "Without observations")]))
+    assert "Join" not in orphans._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in orphans.collect()] == [("A", 2, 2019, 2020)]
