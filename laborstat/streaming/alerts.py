@@ -35,8 +35,11 @@ def delivery_spans(observations: DataFrame) -> DataFrame:
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
-    """Spans of several batches put together."""
-    return spans.groupBy("series_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    """Spans of several batches put together, all those of a series in one place.
+
+    The calendar bounds how many spans a series has.
+    """
+    return spans.repartition("series_id").groupBy("series_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def silences(spans: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def silences(spans: DataFrame) -> DataFrame:
     following = F.lead("first").over(Window.partitionBy("series_id").orderBy("span"))
     end = F.coalesce("next_delivery", "latest")
     return (spans.withColumn("next_delivery", following)
-            .join(F.broadcast(spans.agg(F.max("last").alias("latest"))))
+            .join(F.broadcast(spans.agg(F.max(F.greatest("first", "last")).alias("latest"))))
             .where(F.unix_micros(end) - F.unix_micros("last") > _SILENCE)
             .select("series_id", F.col("last").alias("last_delivery"), "next_delivery"))
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
 from laborstat.plans import history, quality, reconcile
+from laborstat.streaming import alerts
 
 
 def shuffles(df, column: str) -> int:
@@ -52,3 +56,9 @@ def test_orphan_series_are_found_without_a_join(spark):
         series(spark, [("CES0000000001", "Total"), ("CES0000000002", "Without observations")]))
     assert "Join" not in orphans._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in orphans.collect()] == [("A", 2, 2019, 2020)]
+
+
+def test_merged_spans_lie_with_their_series(spark):
+    spans = alerts.delivery_spans(observations(spark, [("A", 2020, "M01", 1)])).localCheckpoint()
+    following = F.lead("first").over(Window.partitionBy("series_id").orderBy("span"))
+    assert shuffles(alerts.merged_spans(spans).withColumn("following", following), "series_id") == 1
