@@ -37,16 +37,23 @@ def seasonal_adjustment(observations: DataFrame) -> DataFrame:
     """
     flag = F.substring("series_id", 1, 3)
     months = (monthly_deliveries(observations, EITHER_IDS)
-              .groupBy(F.expr("substring(series_id, 4)").alias("rest"), "year", "month")
+              .select(F.expr("substring(series_id, 4)").alias("rest"), "year", "month",
+                      "series_id", "value", "loaded_at")
+              .repartition("rest", "year", "month").groupBy("rest", "year", "month")
               .agg(current_value(flag == UNADJUSTED).alias("value"),
                    current_value(flag == ADJUSTED).alias("published"))
               .where(F.col("value").isNotNull())
               .withColumn("month_index", F.col("year") * 12 + F.col("month") - 1))
     series = Window.partitionBy("rest").orderBy("month_index")
-    whole, inner = series.rangeBetween(-6, 6), series.rangeBetween(-5, 5)
+    # Running totals give the sum of any successive months as a difference.
+    months = months.withColumn("running", F.sum("value").over(series))
+    until = lambda months_on: F.coalesce(
+        F.lead("running", months_on).over(series) if months_on > 0 else F.lag("running", -months_on).over(series),
+        F.lit(0))
     # Both sums together count the first and last month once and all others twice.
-    twice = (F.sum("value").over(whole) + F.sum("value").over(inner)).cast("double")
-    trend = F.when(F.count("value").over(whole) == 13, twice / 24)
+    twice = (until(6) - until(-7) + until(5) - until(-6)).cast("double")
+    whole_year = F.lead("month_index", 6).over(series) - F.lag("month_index", 6).over(series) == 12
+    trend = F.when(whole_year, twice / 24)
     around = Window.partitionBy("rest", "month").orderBy("year").rangeBetween(-2, 2)
     return (months.withColumn("ratio", double_ratio("value", trend))
             .withColumn("factor", F.avg("ratio").over(around))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import history, quality, reconcile
+from laborstat.plans import adjustment, history, quality, reconcile
 from laborstat.streaming import alerts
 
 
@@ -62,3 +62,8 @@ def test_merged_spans_lie_with_their_series(spark):
     spans = alerts.delivery_spans(observations(spark, [("A", 2020, "M01", 1)])).localCheckpoint()
     following = F.lead("first").over(Window.partitionBy("series_id").orderBy("span"))
     assert shuffles(alerts.merged_spans(spans).withColumn("following", following), "series_id") == 1
+
+
+def test_the_trend_adds_up_no_year_anew(spark):
+    adjusted = adjustment.seasonal_adjustment(observations(spark, [("CEU0000000001", 2020, "M01", 1)]))
+    assert "RangeFrame, -6, 6" not in adjusted._jdf.queryExecution().executedPlan().toString()
