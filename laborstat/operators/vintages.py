@@ -71,6 +71,7 @@ def current_months(observations: DataFrame, id_pattern: str | None = None) -> Da
     ``month_index`` numbers the calendar months, so months a year apart differ by 12.
     """
     return (monthly_deliveries(observations, id_pattern)
+            .repartition("series_id", "year", "month")
             .groupBy("series_id", "year", "month").agg(current_value().alias("value"))
             .where(F.col("value").isNotNull())
             .withColumn("month_index", F.col("year") * 12 + F.col("month") - 1))

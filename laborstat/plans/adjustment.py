@@ -150,6 +150,8 @@ def run_annual_benchmarking(spark: SparkSession, source_dir: str) -> DataFrame:
 # Fewest values in a phase of steady growth, and what each further phase must save in squared residuals.
 PHASE_VALUES = 12
 PHASE_COST = 0.02
+# Ends of phases whose lines are fitted in one step.
+ENDS_AT_ONCE = 64
 
 
 def cheapest_phases(x: np.ndarray, y: np.ndarray, least: int = PHASE_VALUES,
@@ -163,22 +165,26 @@ def cheapest_phases(x: np.ndarray, y: np.ndarray, least: int = PHASE_VALUES,
     sums = np.zeros((6, len(x) + 1))
     sums[:, 1:] = np.cumsum([np.ones_like(x), x, y, x * x, x * y, y * y], axis=1)
 
-    def fitted(starts, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Slope and squared residuals of the lines from each start to before ``end``."""
-        n, sx, sy, sxx, sxy, syy = sums[:, end, None] - sums[:, starts]
+    def fitted(starts, ends) -> tuple[np.ndarray, np.ndarray]:
+        """Slope and squared residuals of the lines from each start (across) to before each end (down)."""
+        n, sx, sy, sxx, sxy, syy = sums[:, ends, None] - sums[:, None, starts]
         slope = (sxy - sx * sy / n) / (sxx - sx * sx / n)
         return slope, syy - sy * sy / n - slope * (sxy - sx * sy / n)
 
     best, opened = np.full(len(x) + 1, np.inf), np.zeros(len(x) + 1, int)
     best[0] = 0
-    for end in range(least, len(x) + 1):
-        totals = best[:end - least + 1] + fitted(np.arange(end - least + 1), end)[1] + cost
-        opened[end] = np.argmin(totals)
-        best[end] = totals[opened[end]]
+    for block in range(least, len(x) + 1, ENDS_AT_ONCE):
+        ends = np.arange(block, min(block + ENDS_AT_ONCE, len(x) + 1))
+        with np.errstate(divide="ignore", invalid="ignore"):  # starts too near to an end are left out below
+            residuals = fitted(slice(None, ends[-1] - least + 1), ends)[1]
+        for end, of_end in zip(ends, residuals):
+            totals = best[:end - least + 1] + of_end[:end - least + 1] + cost
+            opened[end] = np.argmin(totals)
+            best[end] = totals[opened[end]]
     phases, end = [], len(x) if len(x) >= least else 0
     while end:
         start = opened[end]
-        phases.append((int(start), int(end) - 1, float(fitted([start], end)[0][0])))
+        phases.append((int(start), int(end) - 1, float(fitted([start], [end])[0][0, 0])))
         end = start
     return phases[::-1]
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,3 +69,13 @@ def test_merged_spans_lie_with_their_series(spark):
 def test_the_trend_adds_up_no_year_anew(spark):
     adjusted = adjustment.seasonal_adjustment(observations(spark, [("CEU0000000001", 2020, "M01", 1)]))
     assert "RangeFrame, -6, 6" not in adjusted._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("at_once", [1, 7, 1000])
+def test_phases_do_not_depend_on_how_many_ends_are_fitted_at_once(monkeypatch, at_once):
+    x = np.arange(60.0)
+    y = np.where(x < 25, 0.01 * x, 0.6 - 0.02 * x) + 0.001 * np.sin(x)
+    expected = adjustment.cheapest_phases(x, y)
+    assert len(expected) == 2
+    monkeypatch.setattr(adjustment, "ENDS_AT_ONCE", at_once)
+    assert adjustment.cheapest_phases(x, y) == expected
