@@ -79,3 +79,12 @@ def test_phases_do_not_depend_on_how_many_ends_are_fitted_at_once(monkeypatch, a
     assert len(expected) == 2
     monkeypatch.setattr(adjustment, "ENDS_AT_ONCE", at_once)
     assert adjustment.cheapest_phases(x, y) == expected
+
+
+def test_observations_are_dealt_out_before_copies_are_sought(spark):
+    rows = observations(spark, [("A", 2020, "M01", 1), ("A", 2020, "M01", 1), ("A", 2020, None, None),
+                                ("A", 2020, None, None), ("A ", 2020, "M01", 1)])
+    clean = quality.distinct_observations(rows)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
+    assert clean.count() == 3
