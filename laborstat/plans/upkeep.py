@@ -21,6 +21,7 @@ from laborstat.plans.loading import LOAD_FLAT_FILES_SQL, run_load_flat_files
 from laborstat.plans.quality import (
     LATEST_VINTAGE_OBSERVATIONS_SQL,
     OBSERVATION_SCHEMA,
+    in_years_of,
     run_latest_vintage_observations,
 )
 from laborstat.session import work_path
@@ -35,18 +36,22 @@ def apply_release(current: DataFrame, release: DataFrame) -> DataFrame:
     ``release`` holds loaded lines; the last line of the last file counts for a
     key.  It overrules what is stored, footnotes included.  ``loaded_at`` is
     the moment of the merge for inserted and changed values and stays as it was
-    for the others, so a release merged again changes nothing.
+    for the others, so a release merged again changes nothing.  Only the
+    years that the release touches are joined with it.
     """
     news = latest_by_key(release, _KEY, order=("file_name", "line_no"),
                          payload=("value", "footnote_codes")).select(
         *_KEY, F.col("value").alias("new_value"), F.col("footnote_codes").alias("new_footnote"),
         F.lit(True).alias("released"))
     stored = current.select(*_KEY, F.col("value").alias("old_value"), "footnote_codes", "loaded_at")
+    touched = in_years_of(release)
+    merged = stored.where(touched).join(news, list(_KEY), "full").unionByName(
+        stored.where(~touched), allowMissingColumns=True)
     released = F.col("released").isNotNull()
     action = (F.when(~released, "kept").when(F.col("loaded_at").isNull(), "inserted")
               .when(F.col("old_value").eqNullSafe(F.col("new_value")), "confirmed")
               .otherwise("changed"))
-    return (stored.join(news, list(_KEY), "full").withColumn("action", action)
+    return (merged.withColumn("action", action)
             .select(*_KEY, "old_value",
                     F.when(released, F.col("new_value")).otherwise(F.col("old_value"))
                     .alias("value"),

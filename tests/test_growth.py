@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import adjustment, history, quality, reconcile
+from laborstat.plans import adjustment, history, quality, reconcile, upkeep
 from laborstat.streaming import alerts
 
 
@@ -81,6 +81,16 @@ def test_phases_do_not_depend_on_how_many_ends_are_fitted_at_once(monkeypatch, a
     assert adjustment.cheapest_phases(x, y) == expected
 
 
+def test_a_release_is_joined_with_the_years_it_touches_only(spark):
+    current = observations(spark, [("A", 2019, "M01", 1), ("A", 2020, "M01", 2)])
+    release = spark.createDataFrame([("f", 2, "A", 2020, "M01", None, None)],
+                                    "file_name string, line_no bigint, series_id string, year int, period string, "
+                                    "value decimal(18,3), footnote_codes string")
+    merged = upkeep.apply_release(current, release)
+    assert re.search(r"Filter [^\n]*year#\d+ = 2020", merged._jdf.queryExecution().executedPlan().toString())
+    assert {r["year"]: r["action"] for r in merged.collect()} == {2019: "kept", 2020: "changed"}
+
+
 def test_observations_are_dealt_out_before_copies_are_sought(spark):
     rows = observations(spark, [("A", 2020, "M01", 1), ("A", 2020, "M01", 1), ("A", 2020, None, None),
                                 ("A", 2020, None, None), ("A ", 2020, "M01", 1)])
