@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import adjustment, history, quality, reconcile, upkeep
+from laborstat.plans import adjustment, history, publishing, quality, reconcile, upkeep
 from laborstat.streaming import alerts
 
 
@@ -81,6 +81,26 @@ def test_phases_do_not_depend_on_how_many_ends_are_fitted_at_once(monkeypatch, a
     assert adjustment.cheapest_phases(x, y) == expected
 
 
+def test_published_files_are_numbered_and_written_without_gathering_one_in_a_task(spark, tmp_path):
+    obs = observations(spark, [(f"CE{s}{sector}{n:08}", 2020, "M01", n) for n in range(40)
+                               for s in "US" for sector in ("60", "/0")])
+    assert shuffles(publishing.current_lines(obs), "file_name") == 0
+    # Five tasks store parts of two files; a file's parts are numbered and written one after the other.
+    folder = f"file://{tmp_path}/published"
+    ordered = publishing.current_lines(obs).repartitionByRange(5, "file_name", "line").sortWithinPartitions(
+        "file_name", "line")
+    parts = publishing.store_parts(ordered, folder)
+    assert parts.count() > 2
+    publishing.join_parts(parts, f"{folder}/files", publishing.HEADER_LINE)
+    lines = publishing.numbered_lines(parts, folder).orderBy("file_name", "line_no").collect()
+    for name, at in (("ce.data.60.current",) * 2, ("ce.data./0.current", "ce.data.%2F0.current")):
+        mine = [r for r in lines if r["file_name"] == name]
+        assert [r["line_no"] for r in mine] == list(range(1, 82))
+        assert [r["line"] for r in mine[1:]] == sorted(r["line"] for r in mine[1:])
+        text = (tmp_path / "published" / "files" / f"file_name={at}" / "lines.txt").read_text()
+        assert text.splitlines() == [r["line"] for r in mine]
+
+
 def test_a_release_is_joined_with_the_years_it_touches_only(spark):
     current = observations(spark, [("A", 2019, "M01", 1), ("A", 2020, "M01", 2)])
     release = spark.createDataFrame([("f", 2, "A", 2020, "M01", None, None)],
