@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -111,6 +112,29 @@ def test_a_release_is_joined_with_the_years_it_touches_only(spark):
     assert {r["year"]: r["action"] for r in merged.collect()} == {2019: "kept", 2020: "changed"}
 
 
+def test_stored_current_values_are_read_for_the_years_that_a_release_touches(spark, tmp_path):
+    rows = [(sid, year, "M01", 1) for sid in "BAC" for year in (2021, 2019, 2020)]
+    current = quality.latest_vintage_observations(observations(spark, rows))
+    current.write.parquet(f"{tmp_path}/current")
+    for part in (tmp_path / "current").glob("*.parquet"):
+        years = pq.read_table(part)["year"].to_pylist()
+        assert years == sorted(years)
+    stored = spark.read.parquet(f"{tmp_path}/current")
+    touched = quality.in_years_of(observations(spark, [("A", 2020, "M01", 2), ("A", 2021, "M01", 2)]))
+    for condition, pushed, n in ((touched, "In(year, [2020,2021])", 6), (~touched, "Not(In(year, [2020,2021]))", 3)):
+        read = stored.where(condition)
+        filters = re.search(r"PushedFilters: \[.*\], ReadSchema", read._jdf.queryExecution().executedPlan().toString())
+        assert pushed in filters[0] and read.count() == n
+
+
+def test_rows_without_a_year_belong_to_no_touched_year(spark):
+    stored = observations(spark, [("A", None, "M01", 1), ("A", 2019, "M01", 1), ("A", 2020, "M01", 1)])
+    for delivered, expected in (([None, 2020], [2020]), ([None], []), ([], [])):
+        touched = quality.in_years_of(observations(spark, [("A", year, "M01", 2) for year in delivered]))
+        assert [r["year"] for r in stored.where(touched).collect()] == expected
+        assert stored.where(~touched).count() == 3 - len(expected)
+
+
 def test_observations_are_dealt_out_before_copies_are_sought(spark):
     rows = observations(spark, [("A", 2020, "M01", 1), ("A", 2020, "M01", 1), ("A", 2020, None, None),
                                 ("A", 2020, None, None), ("A ", 2020, "M01", 1)])
