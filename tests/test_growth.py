@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from builders import observations, series
 from laborstat.operators import narrowed_to
 from laborstat.operators.broadcast import MAX_ROWS_KEY
-from laborstat.plans import adjustment, history, publishing, quality, reconcile, upkeep
+from laborstat.plans import adjustment, history, publishing, quality, reconcile, review, upkeep
 from laborstat.streaming import alerts
 
 
@@ -53,6 +53,18 @@ def test_the_release_calendar_compares_december_with_january_in_one_shuffle(spar
             for r in calendar.collect()} == {12: (2, 2, 0), 1: (2, 1, 1)}
 
 
+def test_a_task_gathers_years_instead_of_months_to_judge_changes(spark):
+    """One row a year is sorted and collected; odd rows are judged as any others."""
+    steady = [("A", year, f"M{month:02}", year + month) for year in range(2000, 2004) for month in range(1, 13)]
+    odd = [("A", 2004, "M03", 900), ("A", 2004, "M04", None), ("A", 2004, "m03 ", 900), ("B", 2004, "M03", 5),
+           ("C", None, "M01", 1), ("C", None, "M02", 100), ("C", None, "M03", 100), ("C", None, "M04", 100)]
+    found = review.suspect_observations(observations(spark, steady + odd))
+    assert "month_index" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(map(str, r)) for r in found.collect()) == [
+        ("A", "2004", "M03", "900.000", "-1106.000", "1.0000", "0.10000"),
+        ("C", "None", "M01", "1.000", "-99.000", "0.0000", "0.10000")]
+
+
 def test_orphan_series_are_found_without_a_join(spark):
     orphans = reconcile.orphan_observation_series(
         observations(spark, [("A", 2019, "M01", 1), ("a ", 2020, None, 2), ("CES0000000001", 2020, "M01", 3)]),
