structural_breaks: fit only the lines that can matter

Symptom: The search for phases took most of the job's CPU, and its work grew with the square of a series' length.
Evidence: On 20 million observations 981 of 1325 task seconds per GB were Python's. A profile showed them in fitting a line from every start to every end, and in a Python step for each end.
Fix: Two exact bounds leave out lines that cannot be part of the cheapest division, and as many ends as a phase has values are settled in one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2159 -> 1091 s, shuffle 2.60 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10631 -> 6137 s, shuffle 16.92 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.47 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1526 -> 1026 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -150,41 +150,58 @@ def run_annual_benchmarking(spark: SparkSession, source_dir: str) -> DataFrame:
 # Fewest values in a phase of steady growth, and what each further phase must save in squared residuals.
 PHASE_VALUES = 12
 PHASE_COST = 0.02
-# Ends of phases whose lines are fitted in one step.
+# Most ends of phases whose lines are fitted in one step.
 ENDS_AT_ONCE = 64
 
 
+def fitted_lines(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and squared residuals of the lines from each start (across) to before each end (down).
+
+    ``sums`` holds, before each position, the totals of 1, x, y, x², xy and y².
+    """
+    n, sx, sy, sxx, sxy, syy = sums[:, ends, None] - sums[:, None, starts]
+    together = sxy - sx * sy / n
+    slope = together / (sxx - sx * sx / n)
+    return slope, syy - sy * sy / n - slope * together
+
+
 def cheapest_phases(x: np.ndarray, y: np.ndarray, least: int = PHASE_VALUES,
                     cost: float = PHASE_COST) -> list[tuple[int, int, float]]:
     """First and last position and slope of the phases into which straight lines divide ``y`` best.
 
     The cheapest division that ends at a value is found from those that end
-    earlier; prefix sums give the residuals of every possible last phase.
+    earlier; prefix sums give the residuals of every possible last phase.  Two
+    bounds leave out lines that cannot matter.  While the residuals of a single
+    line stay below the cost of a phase, no division is cheaper.  And once a
+    start is dearer than a division that ends later, that later end is the
+    better start for everything that leaves it room for a phase.
     """
     x, y = x - x.mean(), y - y.mean()
     sums = np.zeros((6, len(x) + 1))
     sums[:, 1:] = np.cumsum([np.ones_like(x), x, y, x * x, x * y, y * y], axis=1)
 
-    def fitted(starts, ends) -> tuple[np.ndarray, np.ndarray]:
-        """Slope and squared residuals of the lines from each start (across) to before each end (down)."""
-        n, sx, sy, sxx, sxy, syy = sums[:, ends, None] - sums[:, None, starts]
-        slope = (sxy - sx * sy / n) / (sxx - sx * sx / n)
-        return slope, syy - sy * sy / n - slope * (sxy - sx * sy / n)
-
     best, opened = np.full(len(x) + 1, np.inf), np.zeros(len(x) + 1, int)
     best[0] = 0
-    for block in range(least, len(x) + 1, ENDS_AT_ONCE):
-        ends = np.arange(block, min(block + ENDS_AT_ONCE, len(x) + 1))
+    single = fitted_lines(sums, [0], np.arange(least, len(x) + 1))[1][:, 0]
+    settled = least + int(np.argmax(np.append(single, np.inf) >= cost))
+    best[least:settled] = single[:settled - least] + cost
+    starts = np.arange(settled - least)
+    step = min(least, ENDS_AT_ONCE)  # no phase both starts and ends among so few ends
+    for first in range(settled, len(x) + 1, step):
+        ends = np.arange(first, min(first + step, len(x) + 1))
+        starts = np.append(starts, np.arange(first - least, ends[-1] - least + 1))
         with np.errstate(divide="ignore", invalid="ignore"):  # starts too near to an end are left out below
-            residuals = fitted(slice(None, ends[-1] - least + 1), ends)[1]
-        for end, of_end in zip(ends, residuals):
-            totals = best[:end - least + 1] + of_end[:end - least + 1] + cost
-            opened[end] = np.argmin(totals)
-            best[end] = totals[opened[end]]
+            totals = best[starts] + fitted_lines(sums, starts, ends)[1] + cost
+        totals[starts > ends[:, None] - least] = np.inf
+        cheapest = totals.argmin(axis=1)
+        opened[ends], best[ends] = starts[cheapest], totals[np.arange(len(ends)), cheapest]
+        if len(ends) == least:  # so all later ends leave room for a phase from ``first``
+            # Starts that are dearer by less than the cost of a phase stay, so rounding drops none that matter.
+            starts = starts[(totals[0] <= best[first] + 2 * cost) | (starts > first - least)]
     phases, end = [], len(x) if len(x) >= least else 0
     while end:
         start = opened[end]
-        phases.append((int(start), int(end) - 1, float(fitted([start], [end])[0][0, 0])))
+        phases.append((int(start), int(end) - 1, float(fitted_lines(sums, [start], [end])[0][0, 0])))
         end = start
     return phases[::-1]
 

@@ -94,6 +94,39 @@ def test_phases_do_not_depend_on_how_many_ends_are_fitted_at_once(monkeypatch, a
     assert adjustment.cheapest_phases(x, y) == expected
 
 
+def test_phases_are_found_without_fitting_every_line(monkeypatch):
+    """Of a long series with many phases few lines matter, and of one steady phase only those from its start."""
+    fit, lines = adjustment.fitted_lines, []
+    monkeypatch.setattr(adjustment, "fitted_lines", lambda sums, starts, ends: lines.append(len(starts) * len(ends)) or fit(sums, starts, ends))
+    n = 600
+    x = np.arange(float(n))
+    turning = np.cumsum(np.where(x // 40 % 2 < 1, 0.02, -0.01)) + 0.002 * np.sin(x * x)
+    assert len(adjustment.cheapest_phases(x, turning)) == n // 40
+    assert sum(lines) < n * n / 2 / 4
+    lines.clear()
+    assert len(adjustment.cheapest_phases(x, 0.01 * x + 0.002 * np.sin(x * x))) == 1
+    assert sum(lines) <= n
+
+
+@pytest.mark.parametrize("noise", [0.001, 0.02, 0.1])
+def test_phases_equal_a_search_through_all_starts(noise):
+    rng = np.random.default_rng(7)
+    x = np.cumsum(rng.integers(1, 4, 90)).astype(float)
+    y = np.interp(x, [0, 50, 90, 300], [0, 0.6, 0.2, 0.9]) + rng.normal(0, noise, len(x))
+
+    def cost(start, end):
+        line = np.polyfit(x[start:end], y[start:end], 1)
+        return ((np.polyval(line, x[start:end]) - y[start:end]) ** 2).sum() + adjustment.PHASE_COST
+
+    least, best = adjustment.PHASE_VALUES, {0: 0.0}
+    for end in range(least, len(x) + 1):
+        best[end] = min(best[start] + cost(start, end) for start in best if start <= end - least)
+    phases = adjustment.cheapest_phases(x, y)
+    assert [first for first, _, _ in phases] == [0, *[last + 1 for _, last, _ in phases[:-1]]]
+    assert phases[-1][1] == len(x) - 1 and min(last - first for first, last, _ in phases) >= least - 1
+    assert sum(cost(first, last + 1) for first, last, _ in phases) == pytest.approx(best[len(x)], abs=1e-9)
+
+
 def test_published_files_are_numbered_and_written_without_gathering_one_in_a_task(spark, tmp_path):
     obs = observations(spark, [(f"CE{s}{sector}{n:08}", 2020, "M01", n) for n in range(40)
                                for s in "US" for sector in ("60", "/0")])
